@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from carelens.operators import cohorts
 from carelens.operators.vectors import quarantine, valid_vectors, vectorize
+from carelens.plans import features
 from carelens.plans import warehouse as wh
 from carelens.sources import sinks
-from carelens.sources.tables import EMBEDDINGS_SCHEMA, jsonl_scan, read_table
+from carelens.sources.tables import (EMBEDDINGS_SCHEMA, RAW_TABLES, WAREHOUSE_TABLES, jsonl_scan,
+                                     optional_source, read_table)
+from carelens.sources.tables import table_profile as tables_profile
 
 ALERT_COLUMNS = ("patient_id string, icu_flag boolean, icu_risk_score double, "
                  "heuristic_risk_score double, summary string, ts timestamp")
@@ -165,3 +168,109 @@ def training_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean-filled labs and the cascading boolean label the warehouse model trains on."""
     emb, feat = _uploads(spark, source_dir)
     return wh.training_frame(feat, wh.patient_alerts(emb, feat))
+
+
+# ---------------------------------------------------------------- record tables
+
+def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame | None]:
+    return {name: optional_source(spark, source_dir, name) for name in RAW_TABLES}
+
+
+def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, columns and column names of every input table and whether it counts as present."""
+    names = RAW_TABLES + WAREHOUSE_TABLES
+    return tables_profile({n: _first_or_none(spark, source_dir, n) for n in names})
+
+
+def _first_or_none(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+    try:
+        return read_table(spark, source_dir, name)
+    except Exception:
+        return None
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event rows whose patient reference is null or names no listed patient."""
+    events = {n: read_table(spark, source_dir, n) for n in ("encounters", "observations", "conditions")}
+    return features.orphan_references(read_table(spark, source_dir, "patients"), events)
+
+
+def encounter_row_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each encounter line's note text and ICU flag."""
+    return features.encounter_rows(read_table(spark, source_dir, "encounters"))
+
+
+def encounter_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient: note from the first five encounters and the ICU-admission label."""
+    return features.encounter_rollup(read_table(spark, source_dir, "encounters"))
+
+
+def condition_row_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each condition line's summary text."""
+    return features.condition_rows(read_table(spark, source_dir, "conditions"))
+
+
+def condition_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient: the text of the first five diagnoses."""
+    return features.condition_rollup(read_table(spark, source_dir, "conditions"))
+
+
+def lab_pivot_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per observed patient: first valid WBC, hemoglobin and creatinine, unfilled."""
+    return features.lab_pivot_raw(read_table(spark, source_dir, "observations"))
+
+
+def lab_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact lab medians over observed patients."""
+    return features.lab_medians(lab_pivot_raw(spark, source_dir))
+
+
+def lab_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per observed patient: first valid labs, gaps filled with the median."""
+    return features.lab_rollup(read_table(spark, source_dir, "observations"))
+
+
+def observation_value_parse(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Parse every observation value; store numeric-typed rows that do not parse."""
+    obs = read_table(spark, source_dir, "observations")
+    parsed = features.observation_value_parse(obs)
+    bad = obs.join(parsed.where("quarantined").select("seq"), "seq", "left_semi")
+    sinks.replace_table(bad, _store(spark, "observation_quarantine", store))
+    return parsed
+
+
+def _build(spark: SparkSession, tables: dict[str, DataFrame | None], store: str | None) -> DataFrame:
+    built = features.patient_feature_build(tables["patients"], tables["encounters"],
+                                           tables["observations"], tables["conditions"])
+    return sinks.replace_table(built, _store(spark, "patient_features_built", store))
+
+
+def patient_feature_build(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """One feature row per listed patient from the four raw tables; replaces the stored table."""
+    return _build(spark, _raw(spark, source_dir), store)
+
+
+def patient_feature_build_without_roster(spark: SparkSession, source_dir: str, *,
+                                         store: str | None = None) -> DataFrame:
+    """Features when no patients table exists: patients come from encounters and observations."""
+    tables = _raw(spark, source_dir)
+    tables["patients"] = None
+    return _build(spark, tables, store)
+
+
+def patient_feature_build_no_conditions(spark: SparkSession, source_dir: str, *,
+                                        store: str | None = None) -> DataFrame:
+    """Features when the conditions source is absent."""
+    tables = _raw(spark, source_dir)
+    tables["conditions"] = None
+    return _build(spark, tables, store)
+
+
+def patient_features_upsert(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Merge rebuilt features into the uploaded features by patient id; unmatched old rows stay."""
+    tables = _raw(spark, source_dir)
+    rebuilt = features.patient_feature_build(tables["patients"], tables["encounters"],
+                                             tables["observations"], tables["conditions"])
+    old = cohorts.parsed_features(read_table(spark, source_dir, "patient_features"))
+    merged = features.upsert_features(old, rebuilt)
+    return sinks.replace_table(merged, _store(spark, "patient_features", store))
