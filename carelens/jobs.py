@@ -12,9 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators import cohorts
+from carelens.operators import cohorts, models
 from carelens.operators.vectors import quarantine, valid_vectors, vectorize
-from carelens.plans import features
+from carelens.plans import features, notebook
 from carelens.plans import warehouse as wh
 from carelens.sources import sinks
 from carelens.sources.tables import (EMBEDDINGS_SCHEMA, RAW_TABLES, WAREHOUSE_TABLES, jsonl_scan,
@@ -274,3 +274,83 @@ def patient_features_upsert(spark: SparkSession, source_dir: str, *, store: str
     old = cohorts.parsed_features(read_table(spark, source_dir, "patient_features"))
     merged = features.upsert_features(old, rebuilt)
     return sinks.replace_table(merged, _store(spark, "patient_features", store))
+
+
+# ---------------------------------------------------------------- notebook models
+
+def _built_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Built features, checkpointed once: the model jobs run many actions over them."""
+    tables = _raw(spark, source_dir)
+    built = features.patient_feature_build(tables["patients"], tables["encounters"],
+                                           tables["observations"], tables["conditions"])
+    sinks.checkpoint_root(spark)
+    return built.checkpoint(eager=True)
+
+
+def holdout_split(spark: SparkSession, source_dir: str, *, seed: int = 42) -> DataFrame:
+    """Seeded, unstratified 80/20 split of the built patient features."""
+    return notebook.holdout_split(_built_features(spark, source_dir), seed=seed).select(
+        "patient_id", "in_test")
+
+
+def holdout_training_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median-filled labs and the effective label with its source."""
+    return notebook.holdout_training_frame(_built_features(spark, source_dir))
+
+
+def holdout_accuracy(spark: SparkSession, source_dir: str, *, seed: int = 42) -> DataFrame:
+    """Accuracy of the depth-3 boosted trees on a seeded 20% holdout."""
+    return notebook.holdout_accuracy(_built_features(spark, source_dir), seed=seed)
+
+
+def icu_probabilities(spark: SparkSession, source_dir: str, *, seed: int = 42,
+                      store: str | None = None) -> DataFrame:
+    """Train the default preset on 80% with the real label; score and export every patient."""
+    model, only, frame = notebook.train_probability_model(_built_features(spark, source_dir), seed=seed)
+    probs = notebook.score(model, only, frame, "icu_pred_prob")
+    path = _store(spark, "icu_pred_prob_csv", store)
+    sinks.probabilities_csv_sink(probs, path)
+    return sinks.csv_read(spark, path, "patient_id string, icu_pred_prob double")
+
+
+def model_store_reload(spark: SparkSession, source_dir: str, *, seed: int = 42,
+                       store: str | None = None) -> DataFrame:
+    """Score every patient with the trained model and with its stored-and-loaded copy."""
+    model, only, frame = notebook.train_probability_model(_built_features(spark, source_dir), seed=seed)
+    loaded = models.replace_model(model, _store(spark, "models/icu_probability", store))
+    before = notebook.score(model, only, frame, "prob_before")
+    after = notebook.score(loaded, only, frame, "prob_after")
+    return before.join(after, "patient_id")
+
+
+# ---------------------------------------------------------------- warehouse model
+
+def _warehouse_model(spark: SparkSession, source_dir: str, store: str | None):
+    emb, feat = _uploads(spark, source_dir)
+    sinks.checkpoint_root(spark)
+    frame = wh.training_frame(feat, wh.patient_alerts(emb, feat)).checkpoint(eager=True)
+    model = models.train_classifier(frame, "label_bool", **models.WAREHOUSE_PRESET)
+    stored = models.replace_model(model, _store(spark, "models/icu_xgb", store))
+    return stored, frame, feat
+
+
+def model_report(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Train the warehouse classifier, store it, and evaluate it on its training rows."""
+    model, frame, _ = _warehouse_model(spark, source_dir, store)
+    scored = models.predict_probability(model, frame, out="_p")
+    return models.evaluate_classifier(scored, "label_bool", "_p")
+
+
+def model_predictions(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Score every uploaded features row with the stored warehouse model; replace the predictions table."""
+    model, _, feat = _warehouse_model(spark, source_dir, store)
+    filled = wh.filled_labs(feat)
+    preds = models.predict_probability(model, filled, out="xgb_pred_prob").select("patient_id", "xgb_pred_prob")
+    return sinks.replace_table(preds, _store(spark, "patient_xgb_preds", store))
+
+
+def confusion_matrix(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Confusion counts of the stored predictions against the real label at 0.5."""
+    preds = model_predictions(spark, source_dir, store=store)
+    feat = read_table(spark, source_dir, "patient_features")
+    return models.confusion_matrix(feat, preds)

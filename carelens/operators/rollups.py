@@ -40,7 +40,7 @@ def any_positive(df: DataFrame, key: str, flag: str, out: str | None = None) ->
 def first_valid(name_col: str, wanted: str, value: Column, order: str) -> Column:
     """Aggregate: the value of the first row (by ``order``) named ``wanted`` whose value is not null."""
     hit = (F.col(name_col) == F.lit(wanted)) & value.isNotNull()
-    return F.min(F.when(hit, F.struct(F.col(order).alias("o"), value.alias("v")))).getField("v")
+    return F.min_by(value, F.when(hit, F.col(order)))
 
 
 def pivot_labs(obs: DataFrame, key: str, labs: Sequence[str], *, name_col: str = "DESCRIPTION",
