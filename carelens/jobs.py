@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators import cohorts, models
+from carelens.operators import cohorts, embedding, generation, labels, models
 from carelens.operators.vectors import quarantine, valid_vectors, vectorize
 from carelens.plans import features, notebook
 from carelens.plans import warehouse as wh
@@ -354,3 +354,88 @@ def confusion_matrix(spark: SparkSession, source_dir: str, *, store: str | None
     preds = model_predictions(spark, source_dir, store=store)
     feat = read_table(spark, source_dir, "patient_features")
     return models.confusion_matrix(feat, preds)
+
+
+# ---------------------------------------------------------------- embeddings and exports
+
+def note_embedding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embed each stored patient note (one row per distinct embeddings row)."""
+    notes = read_table(spark, source_dir, "patient_embeddings").select("patient_id", "note").distinct()
+    return embedding.embed_text(notes, "note").select("patient_id", "embedding")
+
+
+def patient_embeddings_export(spark: SparkSession, source_dir: str, *,
+                              store: str | None = None) -> DataFrame:
+    """Embed each patient's combined text; export JSON lines and the headed features file."""
+    built = _built_features(spark, source_dir)
+    labelled = labels.effective_label(built)
+    embedded = embedding.embed_text(labelled, "combined_text").checkpoint(eager=True)
+    jsonl = embedded.select("patient_id", F.col("combined_text").alias("note"),
+                            F.col("label").alias("icu_admit"), "embedding")
+    jsonl_path = _store(spark, "patient_embeddings_export_jsonl", store)
+    sinks.embeddings_jsonl_sink(jsonl, jsonl_path)
+    demo = F.when(F.col("label_source") == F.lit(labels.DEMO_SOURCE), F.col("label"))
+    table = embedded.select(*features.FEATURE_COLUMNS, demo.alias("icu_admit_demo"),
+                            "label_source", "embedding")
+    sinks.features_csv_sink(table, _store(spark, "patient_risk_features_csv", store))
+    return jsonl_scan(spark, jsonl_path, EMBEDDINGS_SCHEMA)
+
+
+# ---------------------------------------------------------------- language-model columns
+
+def assessment_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three assessment prompts per embedded patient from its note and raw lab text."""
+    emb, feat = _uploads(spark, source_dir)
+    return generation.assessment_prompts(emb.select("patient_id", "note").distinct(), feat)
+
+
+def _generated(spark: SparkSession, source_dir: str, prompt: str, params: dict, parse, out: str,
+               backend, store: str | None) -> DataFrame:
+    prompts = assessment_prompts(spark, source_dir).select("patient_id", F.col(prompt).alias("prompt"))
+    replies = generation.generate(prompts, "prompt", backend, params)
+    value = parse("reply")
+    result = replies.select("patient_id", "prompt", value.alias(out), generation.status(value).alias("status"))
+    return sinks.replace_table(result, _store(spark, f"generated_{out}", store))
+
+
+def generate_icu_bool(spark: SparkSession, source_dir: str, *, backend=generation.lab_rule_backend,
+                      store: str | None = None) -> DataFrame:
+    """Yes/no ICU answer per patient at temperature 0, kept as a boolean."""
+    return _generated(spark, source_dir, "prompt_bool", generation.BOOL_PARAMS, generation.as_bool,
+                      "needs_icu_bool", backend, store)
+
+
+def generate_risk_score(spark: SparkSession, source_dir: str, *, backend=generation.lab_rule_backend,
+                        store: str | None = None) -> DataFrame:
+    """0-1 ICU risk per patient at temperature 0, kept as an unclamped double."""
+    return _generated(spark, source_dir, "prompt_double", generation.DOUBLE_PARAMS, generation.as_double,
+                      "ai_icu_risk_score", backend, store)
+
+
+def generate_clinical_summary(spark: SparkSession, source_dir: str, *, backend=generation.lab_rule_backend,
+                              store: str | None = None) -> DataFrame:
+    """Summary and next steps per patient (temperature 0.2, at most 256 tokens)."""
+    return _generated(spark, source_dir, "prompt_text", generation.TEXT_PARAMS, F.col,
+                      "clinical_summary", backend, store)
+
+
+def generated_assessment(spark: SparkSession, source_dir: str, *, seed: int = 42,
+                         backend=generation.lab_rule_backend, store: str | None = None) -> DataFrame:
+    """Ten nearest neighbours of a random patient with three generated columns each."""
+    emb, feat = _uploads(spark, source_dir)
+    valid = valid_vectors(emb)
+    probe = wh.seeded_pick(valid, seed)
+    near = wh.similar_patients(emb, feat, probe=probe).drop("neighbor_count")
+    prompts = generation.assessment_prompts(
+        near.select("patient_id", "combined_text", "distance"), feat, note_col="combined_text")
+    rows = near.join(prompts, "patient_id")
+    for prompt, params, parse, out in (
+            ("prompt_bool", generation.BOOL_PARAMS, generation.as_bool, "needs_icu_bool"),
+            ("prompt_double", generation.DOUBLE_PARAMS, generation.as_double, "ai_icu_risk_score"),
+            ("prompt_text", generation.TEXT_PARAMS, F.col, "clinical_summary")):
+        rows = generation.generate(rows, prompt, backend, params).withColumn(out, parse("reply")).drop("reply")
+    result = rows.select(
+        "patient_id", "combined_text", "WBC", "Hemoglobin", "Creatinine", "neighbor_WBC_avg",
+        "neighbor_Hb_avg", "neighbor_Creatinine_avg", "needs_icu_bool", "ai_icu_risk_score",
+        "clinical_summary", "distance")
+    return sinks.replace_table(result, _store(spark, "generated_assessment", store)).orderBy("distance")

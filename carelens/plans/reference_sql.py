@@ -1,6 +1,6 @@
 """SQL statements that state, for DuckDB over the same tables, what a query returns.
 
-Each ``<name>.sql`` file in this folder describes the query of that name
+Each ``<name>.sql`` file, kept beside the code of its query, describes the query of that name
 with the tables registered as views under their own names. They are
 independent restatements used to check the Spark jobs, not part of them.
 """
@@ -10,17 +10,23 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+# Statements kept beside the operator modules they describe.
+_FOLDERS = (_HERE, _HERE.parent / "operators")
 
 # Statements that describe a query's rows but omit a run-time column (alerts' ts).
 WITHOUT_RUN_TIME = {"patient_alerts": "alert_scores", "all_patient_alerts": "all_alert_scores"}
 
 
 def sql_for(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(name)
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
 
 
 def all_queries() -> dict[str, str]:
