@@ -20,6 +20,7 @@ from carelens.sources import sinks
 from carelens.sources.tables import (EMBEDDINGS_SCHEMA, RAW_TABLES, WAREHOUSE_TABLES, jsonl_scan,
                                      optional_source, read_table)
 from carelens.sources.tables import table_profile as tables_profile
+from carelens.streaming import jobs as streams
 
 ALERT_COLUMNS = ("patient_id string, icu_flag boolean, icu_risk_score double, "
                  "heuristic_risk_score double, summary string, ts timestamp")
@@ -439,3 +440,40 @@ def generated_assessment(spark: SparkSession, source_dir: str, *, seed: int = 42
         "neighbor_Hb_avg", "neighbor_Creatinine_avg", "needs_icu_bool", "ai_icu_risk_score",
         "clinical_summary", "distance")
     return sinks.replace_table(result, _store(spark, "generated_assessment", store)).orderBy("distance")
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_store(spark: SparkSession, store: str | None) -> str:
+    return os.path.join(sinks.store_root(spark, store), "streams")
+
+
+def observation_stream_labs(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """First valid labs per patient maintained from an observation stream."""
+    return streams.observation_stream_labs(spark, source_dir, _stream_store(spark, store))
+
+
+def encounter_stream_labels(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Encounter counts and ICU labels per patient maintained from an encounter stream."""
+    return streams.encounter_stream_labels(spark, source_dir, _stream_store(spark, store))
+
+
+def condition_stream_text(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Condition summaries per patient maintained from a condition stream."""
+    return streams.condition_stream_text(spark, source_dir, _stream_store(spark, store))
+
+
+def embedding_stream_validation(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Quarantine of arriving embeddings; good rows go to the streamed vector table."""
+    return streams.embedding_stream_validation(spark, source_dir, _stream_store(spark, store))
+
+
+def embedding_stream_alerts(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Alerts for arriving patient vectors, scored against the full vector table."""
+    return streams.embedding_stream_alerts(spark, source_dir, _stream_store(spark, store))
+
+
+def patient_features_stream_refresh(spark: SparkSession, source_dir: str, *,
+                                    store: str | None = None) -> DataFrame:
+    """Patient features kept current from encounter, observation and condition streams."""
+    return streams.patient_features_stream_refresh(spark, source_dir, _stream_store(spark, store))

@@ -109,26 +109,26 @@ def roster(patients: DataFrame | None, encounters: DataFrame | None,
     return ids.distinct()
 
 
-def patient_feature_build(patients: DataFrame | None, encounters: DataFrame | None,
-                          observations: DataFrame | None, conditions: DataFrame | None) -> DataFrame:
-    """One wide row per listed patient: note, label, condition text, labs, combined text.
-
-    Absent sources (``None``) give null notes, labels and labs and an empty
-    condition text. Labs are median-filled twice: over observed patients,
-    then over the listed patients.
+def assemble_features(roster_ids: DataFrame, notes: DataFrame | None, conditions_text: DataFrame | None,
+                      labs: DataFrame | None) -> DataFrame:
+    """Left-join per-patient roll-ups onto the patient list and finish the feature row.
+
+    ``notes`` holds (patient_id, note, icu_admit), ``conditions_text``
+    (patient_id, conditions_text) and ``labs`` the observed-patient labs,
+    already median-filled. ``None`` marks an absent source. Labs are filled
+    again with the median over the listed patients.
     """
-    df = roster(patients, encounters, observations)
-    if encounters is not None:
-        df = df.join(encounter_rollup(encounters), "patient_id", "left")
+    df = roster_ids
+    if notes is not None:
+        df = df.join(notes, "patient_id", "left")
     else:
         df = df.withColumns({"note": F.lit(None).cast("string"), "icu_admit": F.lit(None).cast("int")})
-    cond = condition_rollup(conditions) if conditions is not None else None
-    if cond is not None:
-        df = df.join(cond, "patient_id", "left")
+    if conditions_text is not None:
+        df = df.join(conditions_text, "patient_id", "left")
     else:
         df = df.withColumn("conditions_text", F.lit(""))
-    if observations is not None:
-        df = df.join(lab_rollup(observations), "patient_id", "left")
+    if labs is not None:
+        df = df.join(labs.select("patient_id", *LABS), "patient_id", "left")
     else:
         df = df.withColumns({c: F.lit(None).cast("double") for c in LABS})
     df = rollups.impute_median(df, LABS)
@@ -137,6 +137,21 @@ def patient_feature_build(patients: DataFrame | None, encounters: DataFrame | No
         join_nonblank("note", "conditions_text").alias("combined_text"))
 
 
+def patient_feature_build(patients: DataFrame | None, encounters: DataFrame | None,
+                          observations: DataFrame | None, conditions: DataFrame | None) -> DataFrame:
+    """One wide row per listed patient: note, label, condition text, labs, combined text.
+
+    Absent sources (``None``) give null notes, labels and labs and an empty
+    condition text. Labs are median-filled twice: over observed patients,
+    then over the listed patients.
+    """
+    return assemble_features(
+        roster(patients, encounters, observations),
+        encounter_rollup(encounters) if encounters is not None else None,
+        condition_rollup(conditions) if conditions is not None else None,
+        lab_rollup(observations) if observations is not None else None)
+
+
 def orphan_references(patients: DataFrame, events: dict[str, DataFrame]) -> DataFrame:
     """Per event table: rows, null references, unknown references and distinct unknown ids.
 

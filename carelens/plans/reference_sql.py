@@ -11,7 +11,16 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 # Statements kept beside the operator modules they describe.
-_FOLDERS = (_HERE, _HERE.parent / "operators")
+_FOLDERS = (_HERE, _HERE.parent / "operators", _HERE.parent / "streaming")
+
+# Streaming jobs whose final table, once every line has arrived, is a batch query's result.
+STREAM_EQUIVALENTS = {
+    "observation_stream_labs": "lab_pivot_raw",
+    "condition_stream_text": "condition_rollup",
+    "embedding_stream_validation": "embedding_validation",
+    "patient_features_stream_refresh": "patient_feature_build",
+    "embedding_stream_alerts": "all_alert_scores",
+}
 
 # Statements that describe a query's rows but omit a run-time column (alerts' ts).
 WITHOUT_RUN_TIME = {"patient_alerts": "alert_scores", "all_patient_alerts": "all_alert_scores"}
@@ -30,6 +39,16 @@ def available() -> list[str]:
 
 
 def all_queries() -> dict[str, str]:
-    """Every statement whose name is a query's name (run-time-free variants excluded)."""
+    """Statements by query name (run-time-free variants and run-time queries excluded)."""
     skip = set(WITHOUT_RUN_TIME.values())
-    return {name: sql_for(name) for name in available() if name not in skip}
+    out = {name: sql_for(name) for name in available() if name not in skip}
+    out.update({name: sql_for(batch) for name, batch in STREAM_EQUIVALENTS.items() if batch not in skip})
+    return out
+
+
+def checks() -> dict[str, str]:
+    """Every (query name, statement) pair, run-time columns aside, for tests."""
+    out = all_queries()
+    out.update({name: sql_for(stmt) for name, stmt in WITHOUT_RUN_TIME.items()})
+    out["embedding_stream_alerts"] = sql_for("all_alert_scores")
+    return out
