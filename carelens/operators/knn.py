@@ -8,13 +8,13 @@ base rows (same id and vector) fill as many ranks as there are copies.
 
 Plan
 ----
-* Identical base rows are collapsed first, with a copy count, by a partial
-  aggregation; a patient stored a million times costs one row in the search.
 * A bounded query set (checked against ``broadcast_rows``) is broadcast to
-  every base partition, which is scanned once in Arrow batches; each task
-  keeps its own top-k per query.
+  every base partition, which is scanned once in Arrow batches where it
+  lies, without a shuffle; each task keeps its own top-k per query.
 * Anything larger is split into query blocks and base blocks of at most
-  ``block_rows`` rows each. Every (query block, base block) pair meets in
+  ``block_rows`` rows each. Identical base rows are first collapsed, with a
+  copy count, by a partial aggregation, so a patient stored a million times
+  costs one row and cannot swell a block. Every (query block, base block) pair meets in
   one co-group; the pair's distances are one NumPy matrix product and only
   the block's top-k per query leaves the task. No pair list is ever built.
 * Per-task candidates are merged by a row-number filter per query, which
@@ -146,17 +146,24 @@ def _distinct_queries(queries: DataFrame, id_col: str, vector_col: str) -> DataF
 
 
 def _finish(candidates: DataFrame, k: int) -> DataFrame:
-    """Expand copies, then keep the k best per query by (distance, neighbour id)."""
+    """Expand copies, keep the k best per query by (distance, neighbour id), materialise.
+
+    The result is written once to the session's checkpoint folder (or
+    persisted when none is set), so reports that use the neighbour relation
+    several times never repeat the search.
+    """
     expanded = candidates.withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(k)))))
     w = Window.partitionBy("patient_id").orderBy("_dkey", "neighbor_id")
-    return (expanded.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-            .select("patient_id", F.col("rank").cast("int"), "neighbor_id", "distance"))
+    result = (expanded.withColumn("rank", F.row_number().over(w))
+              .where(F.col("rank") <= k)
+              .select("patient_id", F.col("rank").cast("int"), "neighbor_id", "distance"))
+    if result.sparkSession.sparkContext.getCheckpointDir():
+        return result.checkpoint(eager=True)
+    return result.persist()
 
 
-def _broadcast_search(queries: DataFrame, base: DataFrame, k: int, exclude_self: bool) -> DataFrame:
-    rows = queries.select("_id", "_vec").collect()
+def _broadcast_search(rows: list, base: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     spark = base.sparkSession
     q_ids = np.asarray([r[0] for r in rows], dtype=str)
     q_unit = _unit(np.asarray([r[1] for r in rows], dtype=np.float64))
@@ -230,11 +237,25 @@ def knn_join(queries: DataFrame, base: DataFrame, k: int, *, id_col: str = "pati
     copies). Returns ``patient_id, rank, neighbor_id, distance``; a query
     gets fewer than ``k`` rows only when fewer base rows qualify.
     """
-    q = _distinct_queries(queries, id_col, vector_col)
+    # Size check: at most broadcast_rows + 1 query rows ever reach the driver.
+    picked = queries.select(F.col(id_col).alias("_id"), F.col(vector_col).alias("_vec"))
+    head = picked.limit(broadcast_rows + 1).collect()
+    if len(head) > broadcast_rows:
+        q = _distinct_queries(queries, id_col, vector_col)
+        head = q.limit(broadcast_rows + 1).collect()
+    else:
+        q = None
+        first: dict = {}
+        for r in sorted(head, key=lambda r: (r[0], list(r[1]))):
+            first.setdefault(r[0], r)
+        head = list(first.values())
+    if len(head) <= broadcast_rows:
+        # The base is scanned where it lies; repeated rows simply yield repeated candidates.
+        raw = base.select(F.col(id_col).alias("_id"), F.col(vector_col).alias("_vec"),
+                          F.lit(1).cast("long").alias("_copies"))
+        return _broadcast_search(head, raw, k, exclude_self)
+    q = q if q is not None else _distinct_queries(queries, id_col, vector_col)
     b = _collapse_base(base, id_col, vector_col)
-    bounded = q.limit(broadcast_rows + 1).count()
-    if bounded <= broadcast_rows:
-        return _broadcast_search(q, b, k, exclude_self)
     return _blocked_search(q, b, k, exclude_self, block_rows, q.count())
 
 

@@ -25,8 +25,12 @@ def embedding_issue(vector_col: str = "embedding", dims: int = DIMS) -> Column:
     element); ``zero`` (every element 0). Scaled vectors pass.
     """
     v = F.col(vector_col)
-    bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(_INF)))
-    nonzero = F.exists(v, lambda x: x != F.lit(0.0))
+    # Built-in array functions (code-generated) rather than per-element lambdas:
+    # NaN sorts above every number, so a NaN or +inf shows up in the maximum.
+    hi, lo = F.array_max(v), F.array_min(v)
+    bad = ((F.size(F.array_compact(v)) != F.size(v)) | F.isnan(hi)
+           | (hi == F.lit(_INF)) | (lo == F.lit(-_INF)))
+    nonzero = (hi != F.lit(0.0)) | (lo != F.lit(0.0))
     return (F.when(v.isNull(), F.lit("null"))
             .when(F.size(v) != F.lit(dims), F.lit("length"))
             .when(bad, F.lit("nonfinite"))

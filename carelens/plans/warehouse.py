@@ -50,8 +50,9 @@ def similar_patients(embeddings: DataFrame, features: DataFrame, *, k: int = 10,
     labs = cohorts.parsed_features(features)
     means = cohorts.neighbor_lab_means(nbrs, labs)
     own = labs.select(F.col("patient_id").alias("neighbor_id"), *cohorts.LABS)
+    near = nbrs.select(F.col("neighbor_id").alias("patient_id")).distinct()
     rows = (nbrs.join(own, "neighbor_id", "left")
-            .join(_notes(valid), "neighbor_id", "left")
+            .join(_notes(rows_for(valid, near)), "neighbor_id", "left")
             .join(means, "patient_id"))
     return rows.select(
         F.col("neighbor_id").alias("patient_id"), "combined_text", *cohorts.LABS,
