@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators import cohorts, embedding, generation, labels, models
+from carelens.operators import ann, cohorts, embedding, generation, labels, models
 from carelens.operators.vectors import quarantine, valid_vectors, vectorize
 from carelens.plans import features, notebook
 from carelens.plans import warehouse as wh
@@ -477,3 +477,9 @@ def patient_features_stream_refresh(spark: SparkSession, source_dir: str, *,
                                     store: str | None = None) -> DataFrame:
     """Patient features kept current from encounter, observation and condition streams."""
     return streams.patient_features_stream_refresh(spark, source_dir, _stream_store(spark, store))
+
+
+def approximate_neighbors(spark: SparkSession, source_dir: str, *, probes: int = 4) -> DataFrame:
+    """About ten near vectors per patient from an inverted-file search over k-means cells."""
+    valid = valid_vectors(read_table(spark, source_dir, "patient_embeddings"))
+    return ann.approximate_knn(valid, 10, probes=probes)
