@@ -483,3 +483,58 @@ def approximate_neighbors(spark: SparkSession, source_dir: str, *, probes: int =
     """About ten near vectors per patient from an inverted-file search over k-means cells."""
     valid = valid_vectors(read_table(spark, source_dir, "patient_embeddings"))
     return ann.approximate_knn(valid, 10, probes=probes)
+
+
+# ---------------------------------------------------------------- whole runs
+
+def _summary(spark: SparkSession, steps: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """One row per step: its name, the rows it produced and a short note."""
+    parts = [df.agg(F.count(F.lit(1)).alias("output_rows")).select(
+        F.lit(i + 1).alias("step"), F.lit(name).alias("name"), "output_rows", F.lit(note).alias("note"))
+        for i, (name, df, note) in enumerate(steps)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def notebook_run(spark: SparkSession, source_dir: str, *, seed: int = 42,
+                 store: str | None = None) -> DataFrame:
+    """The whole record-export job: features, holdout accuracy, embeddings, exports, probabilities."""
+    built = patient_feature_build(spark, source_dir, store=store)
+    accuracy = notebook.holdout_accuracy(built, seed=seed).first()
+    exported = patient_embeddings_export(spark, source_dir, store=store)
+    probs = icu_probabilities(spark, source_dir, seed=seed, store=store)
+    return _summary(spark, [
+        ("patient_feature_build", built, "stored patient features"),
+        ("holdout_accuracy", built.limit(0),
+         f"accuracy={accuracy['accuracy']} test_rows={accuracy['test_rows']} label={accuracy['label_source']}"),
+        ("patient_embeddings_export", exported, "JSON lines and features file written"),
+        ("icu_probabilities", probs, "probability CSV written"),
+    ])
+
+
+def warehouse_script_run(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """The whole warehouse script in order, from the vector table to the confusion counts."""
+    vectors = vectorize_embeddings(spark, source_dir, store=store)
+    similar = similar_patients(spark, source_dir)
+    profile = distance_profile(spark, source_dir)
+    rare = rare_pattern_clusters(spark, source_dir)
+    alerts = patient_alerts(spark, source_dir, store=store)
+    model, frame, feat = _warehouse_model(spark, source_dir, store)
+    report = models.evaluate_classifier(models.predict_probability(model, frame, out="_p"), "label_bool", "_p")
+    preds = sinks.replace_table(
+        models.predict_probability(model, wh.filled_labs(feat), out="xgb_pred_prob")
+        .select("patient_id", "xgb_pred_prob"), _store(spark, "patient_xgb_preds", store))
+    confusion = models.confusion_matrix(feat, preds).first()
+    metrics = report.first()
+    return _summary(spark, [
+        ("vectorize_embeddings", vectors, "stored vector table"),
+        ("similar_patients", similar, "ten nearest vectors of one probe"),
+        ("distance_profile", profile, "distance quintiles around a random probe"),
+        ("rare_pattern_clusters", rare, "high-creatinine neighbourhoods"),
+        ("patient_alerts", alerts, "stored alerts table"),
+        ("model_report", report, " ".join(f"{k}={metrics[k]}" for k in metrics.asDict())),
+        ("model_predictions", preds, "stored predictions table"),
+        ("confusion_matrix", preds.limit(0), " ".join(f"{k}={confusion[k]}" for k in confusion.asDict())),
+    ])
