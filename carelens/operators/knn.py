@@ -230,7 +230,7 @@ def _blocked_search(queries: DataFrame, base: DataFrame, k: int, exclude_self: b
 
 def knn_join(queries: DataFrame, base: DataFrame, k: int, *, id_col: str = "patient_id",
              vector_col: str = "embedding", exclude_self: bool = False,
-             block_rows: int = 4096, broadcast_rows: int = 4096) -> DataFrame:
+             block_rows: int = 8192, broadcast_rows: int = 4096) -> DataFrame:
     """The ``k`` nearest base rows of every distinct query id, by exact cosine distance.
 
     ``exclude_self`` drops base rows carrying the query's own id (all its
