@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelens import ship_to_executors
 from carelens.functions.columns import render_prompt, safe_double
 
 # Prompt texts, in the order their parts are concatenated with notes and raw lab text.
@@ -68,6 +69,7 @@ def assessment_prompts(notes: DataFrame, labs_text: DataFrame, note_col: str = "
 def generate(df: DataFrame, prompt_col: str, backend: BackendFactory, params: dict,
              out: str = "reply") -> DataFrame:
     """Add the backend's raw reply for every non-null prompt, batch by batch."""
+    ship_to_executors(df.sparkSession)
     schema = T.StructType([*df.schema.fields, T.StructField(out, T.StringType())])
     cols = df.columns
 

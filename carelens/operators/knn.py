@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelens import ship_to_executors
+
 KNN_SCHEMA = "patient_id string, rank int, neighbor_id string, distance double"
 
 _CANDIDATES = T.StructType([
@@ -165,6 +167,7 @@ def _finish(candidates: DataFrame, k: int) -> DataFrame:
 
 def _broadcast_search(rows: list, base: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     spark = base.sparkSession
+    ship_to_executors(spark)
     q_ids = np.asarray([r[0] for r in rows], dtype=str)
     q_unit = _unit(np.asarray([r[1] for r in rows], dtype=np.float64))
     shared = spark.sparkContext.broadcast((q_ids, q_unit))
@@ -199,6 +202,7 @@ def _broadcast_search(rows: list, base: DataFrame, k: int, exclude_self: bool) -
 
 def _blocked_search(queries: DataFrame, base: DataFrame, k: int, exclude_self: bool,
                     block_rows: int, n_queries: int) -> DataFrame:
+    ship_to_executors(base.sparkSession)
     n_base = base.count()
     q_blocks = max(1, math.ceil(n_queries / block_rows))
     b_blocks = max(1, math.ceil(n_base / block_rows))

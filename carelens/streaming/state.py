@@ -17,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens import ship_to_executors
+
 BATCH_COL = "batch_id"
 
 
@@ -63,6 +65,7 @@ def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int],
     batch; new files in the source folder are picked up, old ones are not
     read again.
     """
+    ship_to_executors(stream.sparkSession)
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
