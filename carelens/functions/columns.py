@@ -99,7 +99,7 @@ def cosine_distance(a: str | Column, b: str | Column) -> Column:
     na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
     nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
     raw = F.lit(1.0) - F.try_divide(dot, na * nb)
-    return F.least(F.greatest(raw, F.lit(0.0)), F.lit(2.0))
+    return F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(0.0)), F.lit(2.0)))
 
 
 def max_normalize(c: str | Column, maximum: Column) -> Column:

@@ -122,3 +122,9 @@ def confusion_matrix(labels: DataFrame, scores: DataFrame, *, key: str = "patien
         F.count_if((y == 0) & (p >= at)).alias("false_positives"),
         F.count_if((y == 0) & (p < at)).alias("true_negatives"),
     )
+
+
+def predict_class(model: PipelineModel, df: DataFrame, out: str = "predicted", at: float = 0.5) -> DataFrame:
+    """Hard 0/1 prediction: 1 when the positive-class probability is at least ``at``."""
+    scored = predict_probability(model, df, out="_p")
+    return scored.withColumn(out, (F.col("_p") >= F.lit(at)).cast("int")).drop("_p")
