@@ -174,8 +174,11 @@ def embedding_stream_alerts(spark: SparkSession, source_dir: str, store: str, *,
     emb_static = read_table(spark, source_dir, "patient_embeddings")
     stream = read_stream(spark, source_dir, "patient_embeddings", emb_static.schema)
     log = KeyedLog(spark, os.path.join(folder, "alerts"), "patient_id")
+    quarantine_path = os.path.join(folder, "quarantine")
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
+        quarantine(rows).write.mode("overwrite").parquet(
+            os.path.join(quarantine_path, f"{BATCH_COL}={int(batch_id)}"))
         base = valid_vectors(read_table(spark, source_dir, "patient_embeddings"))
         labs = cohorts.parsed_features(read_table(spark, source_dir, "patient_features"))
         queries = valid_vectors(rows)

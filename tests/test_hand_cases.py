@@ -19,6 +19,7 @@ COND = "seq long, PATIENT string, CODE string, DESCRIPTION string"
 
 @pytest.fixture()
 def records(spark):
+    # Made-up patient records for the test.
     patients = spark.createDataFrame([("p1",), ("p2",), ("p3",), ("p4",), ("p1",)], "Id string")
     encounters = spark.createDataFrame([
         (1, "p1", "Inpatient", "Admission to ICU", "Sepsis"),

@@ -40,6 +40,7 @@ def test_no_cartesian_or_nested_loop_joins(spark, data_root):
 
 
 def test_hot_patient_with_a_third_of_the_lines(spark):
+    # Made-up lab and encounter lines: one patient holds a third of them.
     hot = [(i, "hot", "WBC" if i % 2 else "Creatinine", str(5 + i % 7)) for i in range(3000)]
     cold = [(3000 + i, f"p{i}", "WBC", str(i % 20)) for i in range(6000)]
     obs = spark.createDataFrame(hot + cold, "seq long, PATIENT string, DESCRIPTION string, VALUE string")
