@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import safe_double
+from carelens.sources.sinks import materialize
 
 
 def first_n_text(df: DataFrame, key: str, text: str, order: str = "seq", *, n: int = 5,
@@ -66,7 +67,12 @@ def medians(df: DataFrame, cols: Sequence[str]) -> Column:
 
 
 def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill nulls with the column's exact median over ``df``; an all-null column stays null."""
+    """Fill nulls with the column's exact median over ``df``; an all-null column stays null.
+
+    ``df`` is materialised first, so the median and the fill read it once
+    instead of recomputing the roll-up beneath it.
+    """
+    df = materialize(df)
     m = medians(df, cols)
     return df.withColumns({c: F.coalesce(F.col(c), m.getField(c)) for c in cols})
 

@@ -82,3 +82,14 @@ def probabilities_csv_sink(df: DataFrame, path: str,
 def alerts_export(df: DataFrame, path: str) -> None:
     """Replace every CSV shard under ``path`` with the whole alerts table."""
     csv_sink(df, path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several uses (a statistic and the rows it fills).
+
+    Written to the session's checkpoint folder when one is set, which also
+    cuts the lineage; otherwise kept with ``persist``.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
