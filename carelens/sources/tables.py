@@ -18,6 +18,37 @@ from pyspark.sql import types as T
 RAW_TABLES = ("patients", "encounters", "observations", "conditions")
 WAREHOUSE_TABLES = ("patient_embeddings", "patient_features")
 
+# Declared schemas of the record-system exports and the uploaded vector table, used
+# wherever a table is opened as a stream (streams never infer a schema).
+ENCOUNTERS_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("Id", T.StringType()),
+    T.StructField("START", T.TimestampType()), T.StructField("STOP", T.TimestampType()),
+    T.StructField("PATIENT", T.StringType()), T.StructField("ORGANIZATION", T.StringType()),
+    T.StructField("ENCOUNTERCLASS", T.StringType()), T.StructField("CODE", T.StringType()),
+    T.StructField("DESCRIPTION", T.StringType()), T.StructField("BASE_ENCOUNTER_COST", T.DoubleType()),
+    T.StructField("TOTAL_CLAIM_COST", T.DoubleType()), T.StructField("PAYER_COVERAGE", T.DoubleType()),
+    T.StructField("REASONCODE", T.StringType()), T.StructField("REASONDESCRIPTION", T.StringType()),
+])
+OBSERVATIONS_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("DATE", T.TimestampType()),
+    T.StructField("PATIENT", T.StringType()), T.StructField("ENCOUNTER", T.StringType()),
+    T.StructField("CATEGORY", T.StringType()), T.StructField("CODE", T.StringType()),
+    T.StructField("DESCRIPTION", T.StringType()), T.StructField("VALUE", T.StringType()),
+    T.StructField("UNITS", T.StringType()), T.StructField("TYPE", T.StringType()),
+])
+CONDITIONS_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("START", T.DateType()),
+    T.StructField("STOP", T.DateType()), T.StructField("PATIENT", T.StringType()),
+    T.StructField("ENCOUNTER", T.StringType()), T.StructField("CODE", T.StringType()),
+    T.StructField("DESCRIPTION", T.StringType()),
+])
+UPLOADED_EMBEDDINGS_SCHEMA = T.StructType([
+    T.StructField("patient_id", T.StringType()), T.StructField("note", T.StringType()),
+    T.StructField("icu_admit", T.IntegerType()), T.StructField("embedding", T.ArrayType(T.FloatType())),
+])
+STREAM_SCHEMAS = {"encounters": ENCOUNTERS_SCHEMA, "observations": OBSERVATIONS_SCHEMA,
+                  "conditions": CONDITIONS_SCHEMA, "patient_embeddings": UPLOADED_EMBEDDINGS_SCHEMA}
+
 EMBEDDINGS_SCHEMA = T.StructType([
     T.StructField("patient_id", T.StringType()),
     T.StructField("note", T.StringType()),

@@ -25,7 +25,7 @@ from carelens.operators import cohorts
 from carelens.operators.knn import knn_join
 from carelens.operators.vectors import quarantine, valid_vectors, vectorize
 from carelens.plans import features
-from carelens.sources.tables import read_table, read_stream
+from carelens.sources.tables import STREAM_SCHEMAS, read_stream, read_table
 from carelens.operators.rollups import first_valid, impute_median
 from carelens.streaming.state import BATCH_COL, KeyedLog, job_folder, run_until_caught_up
 
@@ -33,7 +33,13 @@ LABS = features.LABS
 
 
 def _schema(spark: SparkSession, source_dir: str, name: str) -> T.StructType:
-    return read_table(spark, source_dir, name).schema
+    """The declared schema of a streamed table (never inferred)."""
+    return STREAM_SCHEMAS[name]
+
+
+def _shape(spark: SparkSession, name: str):
+    """An empty frame with the declared columns, for resolving text columns by name."""
+    return spark.createDataFrame([], STREAM_SCHEMAS[name])
 
 
 def _first_texts(n: int, out: str, with_flag: bool):
@@ -93,9 +99,9 @@ def _upsert_into(log: KeyedLog):
 
 
 def _stream_encounter_state(spark, source_dir, folder) -> KeyedLog:
-    enc_static = read_table(spark, source_dir, "encounters")
-    stream = read_stream(spark, source_dir, "encounters", enc_static.schema)
-    lines = _encounter_lines(stream, enc_static)
+    shape = _shape(spark, "encounters")
+    stream = read_stream(spark, source_dir, "encounters", shape.schema)
+    lines = _encounter_lines(stream, shape)
     rolled = lines.groupBy("patient_id").applyInPandasWithState(
         _first_texts(5, "note", with_flag=True),
         "patient_id string, note string, icu_admit int, encounter_rows bigint",
@@ -106,9 +112,9 @@ def _stream_encounter_state(spark, source_dir, folder) -> KeyedLog:
 
 
 def _stream_condition_state(spark, source_dir, folder) -> KeyedLog:
-    cond_static = read_table(spark, source_dir, "conditions")
-    stream = read_stream(spark, source_dir, "conditions", cond_static.schema)
-    rolled = _condition_lines(stream, cond_static).groupBy("patient_id").applyInPandasWithState(
+    shape = _shape(spark, "conditions")
+    stream = read_stream(spark, source_dir, "conditions", shape.schema)
+    rolled = _condition_lines(stream, shape).groupBy("patient_id").applyInPandasWithState(
         _first_texts(5, "conditions_text", with_flag=False),
         "patient_id string, conditions_text string", _TEXT_STATE, "Update", GroupStateTimeout.NoTimeout)
     log = KeyedLog(spark, os.path.join(folder, "condition_state"), "patient_id")
@@ -133,9 +139,8 @@ def encounter_stream_labels(spark: SparkSession, source_dir: str, store: str) ->
     """Encounter row count and any-ICU label per patient, kept current as lines stream in."""
     folder = job_folder(store, "encounter_stream_labels", source_dir)
     stream = read_stream(spark, source_dir, "encounters", _schema(spark, source_dir, "encounters"))
-    enc_static = read_table(spark, source_dir, "encounters")
     counts = (stream.where(F.col("PATIENT").isNotNull())
-              .select(F.col("PATIENT").alias("patient_id"), icu_flag(enc_static).alias("f"))
+              .select(F.col("PATIENT").alias("patient_id"), icu_flag(_shape(spark, "encounters")).alias("f"))
               .groupBy("patient_id")
               .agg(F.count(F.lit(1)).alias("encounter_rows"), F.max("f").cast("int").alias("icu_admit")))
     log = KeyedLog(spark, os.path.join(folder, "labels"), "patient_id")
@@ -171,8 +176,7 @@ def embedding_stream_alerts(spark: SparkSession, source_dir: str, store: str, *,
                             k: int = 10, at: float = 0.5) -> DataFrame:
     """Score each arriving patient vector against the stored vector table and upsert its alert."""
     folder = job_folder(store, "embedding_stream_alerts", source_dir)
-    emb_static = read_table(spark, source_dir, "patient_embeddings")
-    stream = read_stream(spark, source_dir, "patient_embeddings", emb_static.schema)
+    stream = read_stream(spark, source_dir, "patient_embeddings", _schema(spark, source_dir, "patient_embeddings"))
     log = KeyedLog(spark, os.path.join(folder, "alerts"), "patient_id")
     quarantine_path = os.path.join(folder, "quarantine")
 
