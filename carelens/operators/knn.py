@@ -257,10 +257,6 @@ def knn_join(queries: DataFrame, base: DataFrame, k: int, *, id_col: str = "pati
         # The base is scanned where it lies; repeated rows simply yield repeated candidates.
         raw = base.select(F.col(id_col).alias("_id"), F.col(vector_col).alias("_vec"),
                           F.lit(1).cast("long").alias("_copies"))
-        cores = raw.sparkSession.sparkContext.defaultParallelism
-        if len(head) > 1 and raw.rdd.getNumPartitions() < cores:
-            # A base held in a few small files would leave cores idle; large tables never get here.
-            raw = raw.repartition(cores)
         return _broadcast_search(head, raw, k, exclude_self)
     q = q if q is not None else _distinct_queries(queries, id_col, vector_col)
     b = _collapse_base(base, id_col, vector_col)
