@@ -14,7 +14,9 @@ Plan
 * Anything larger is split into query blocks and base blocks of at most
   ``block_rows`` rows each. Identical base rows are first collapsed, with a
   copy count, by a partial aggregation, so a patient stored a million times
-  costs one row and cannot swell a block. Every (query block, base block) pair meets in
+  costs one row and cannot swell a block. When the queries are the base
+  itself (all-patient search), each unordered block pair is scored once and
+  feeds the top-k of both of its blocks. Every (query block, base block) pair meets in
   one co-group; the pair's distances are one NumPy matrix product and only
   the block's top-k per query leaves the task. No pair list is ever built.
 * Per-task candidates are merged by a row-number filter per query, which
@@ -232,6 +234,77 @@ def _blocked_search(queries: DataFrame, base: DataFrame, k: int, exclude_self: b
     return _finish(candidates, k)
 
 
+def _pair_candidates(ids: np.ndarray, unit: np.ndarray, copies: np.ndarray, blk: np.ndarray,
+                     lo: int, hi: int, k: int, exclude_self: bool) -> pa.Table:
+    """Both directions of one unordered block pair from a single set of matrix products.
+
+    Rows of block ``lo`` search block ``hi`` and rows of block ``hi`` search
+    block ``lo``: each chunk's distances give the row-wise top-k of the
+    first direction and the column-wise top-k of the second. Rows with the
+    same id share a block, so leaving a patient's own rows out only matters
+    on the diagonal (``lo == hi``), which is one ordinary block search.
+    """
+    left = np.nonzero(blk == lo)[0]
+    if lo == hi:
+        if left.size == 0:
+            return _ARROW_CANDIDATES.empty_table()
+        l_ids = ids[left]
+        qi, bi, dv, kv = _block_candidates(l_ids, unit[left], l_ids, unit[left], copies[left], k, exclude_self)
+        return _candidate_table(l_ids, l_ids, copies[left], qi, bi, dv, kv)
+    right = np.nonzero(blk == hi)[0]
+    if left.size == 0 or right.size == 0:
+        return _ARROW_CANDIDATES.empty_table()
+    l_ids, r_ids, l_unit, r_unit = ids[left], ids[right], unit[left], unit[right]
+    kr, kl = min(k, right.size), min(k, left.size)
+    fwd, back = ([], [], [], []), ([], [], [], [])
+    for s in range(0, left.size, _QUERY_CHUNK):
+        dist = 1.0 - l_unit[s:s + _QUERY_CHUNK] @ r_unit.T
+        np.clip(dist, 0.0, 2.0, out=dist)
+        key = np.round(dist, 12)
+        row_bound = np.partition(key, kr - 1, axis=1)[:, kr - 1]
+        qi, bi = np.nonzero(key <= row_bound[:, None])
+        for acc, v in zip(fwd, (qi + s, bi, dist[qi, bi], key[qi, bi])):
+            acc.append(v)
+        c = min(kl, key.shape[0])
+        col_bound = np.partition(key, c - 1, axis=0)[c - 1, :]
+        li, rj = np.nonzero(key <= col_bound[None, :])
+        for acc, v in zip(back, (rj, li + s, dist[li, rj], key[li, rj])):
+            acc.append(v)
+    fq, fb, fd, fk = (np.concatenate(a) for a in fwd)
+    keep = _select_topk(fq, r_ids[fb], fk, k)
+    first = _candidate_table(l_ids, r_ids, copies[right], fq[keep], fb[keep], fd[keep], fk[keep])
+    bq, bb, bd, bk = (np.concatenate(a) for a in back)
+    keep = _select_topk(bq, l_ids[bb], bk, k)
+    second = _candidate_table(r_ids, l_ids, copies[left], bq[keep], bb[keep], bd[keep], bk[keep])
+    return pa.concat_tables([first, second])
+
+
+def _symmetric_search(base: DataFrame, k: int, exclude_self: bool, block_rows: int,
+                      n_base: int) -> DataFrame:
+    """All-pairs search when the queries are the base rows themselves.
+
+    Each row is sent once to every unordered pair of blocks it belongs to
+    (B copies for B blocks, against 2B for separate query and base blocks).
+    """
+    blocks = max(1, math.ceil(n_base / block_rows))
+    blk = F.pmod(F.xxhash64("_id", "_vec"), F.lit(blocks)).cast("int")
+    rows = base.select("_id", "_vec", "_copies", blk.alias("_blk")).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    paired = rows.select("_id", "_vec", "_copies", "_blk",
+                         F.least("_blk", "_other").alias("_lo"), F.greatest("_blk", "_other").alias("_hi"))
+
+    def pair(key, table):
+        lo, hi = key[0].as_py(), key[1].as_py()
+        ids = _strings(table.column("_id"))
+        unit = _unit(_matrix(table.column("_vec")))
+        copies = table.column("_copies").to_numpy()
+        blk = table.column("_blk").to_numpy()
+        return _pair_candidates(ids, unit, copies, blk, lo, hi, k, exclude_self)
+
+    candidates = paired.groupBy("_lo", "_hi").applyInArrow(pair, _CANDIDATES)
+    return _finish(candidates, k)
+
+
 def knn_join(queries: DataFrame, base: DataFrame, k: int, *, id_col: str = "patient_id",
              vector_col: str = "embedding", exclude_self: bool = False,
              block_rows: int = 8192, broadcast_rows: int = 4096) -> DataFrame:
@@ -260,7 +333,14 @@ def knn_join(queries: DataFrame, base: DataFrame, k: int, *, id_col: str = "pati
         return _broadcast_search(head, raw, k, exclude_self)
     q = q if q is not None else _distinct_queries(queries, id_col, vector_col)
     b = _collapse_base(base, id_col, vector_col)
-    return _blocked_search(q, b, k, exclude_self, block_rows, q.count())
+    n_queries = q.count()
+    if queries is base:
+        # A self-join: when every id has one vector the query set is the base itself.
+        n_base = b.count()
+        if n_base == n_queries:
+            ship_to_executors(base.sparkSession)
+            return _symmetric_search(b, k, exclude_self, block_rows, n_base)
+    return _blocked_search(q, b, k, exclude_self, block_rows, n_queries)
 
 
 def knn_self_join(vectors: DataFrame, k: int, **kwargs) -> DataFrame:
