@@ -38,23 +38,31 @@ def any_positive(df: DataFrame, key: str, flag: str, out: str | None = None) ->
             .agg(F.max(flag).alias(out or flag)))
 
 
-def first_valid(name_col: str, wanted: str, value: Column, order: str) -> Column:
-    """Aggregate: the value of the first row (by ``order``) named ``wanted`` whose value is not null."""
-    hit = (F.col(name_col) == F.lit(wanted)) & value.isNotNull()
+def first_valid(name_col: str, wanted: str | Sequence[str], value: Column, order: str) -> Column:
+    """Aggregate: the value of the first row (by ``order``) named ``wanted`` whose value is not null.
+
+    ``wanted`` is one exact name or a list of accepted spellings.
+    """
+    names = [wanted] if isinstance(wanted, str) else list(wanted)
+    named = F.col(name_col) == F.lit(names[0]) if len(names) == 1 else F.col(name_col).isin(names)
+    hit = named & value.isNotNull()
     return F.min_by(value, F.when(hit, F.col(order)))
 
 
 def pivot_labs(obs: DataFrame, key: str, labs: Sequence[str], *, name_col: str = "DESCRIPTION",
-               value_col: str = "VALUE", order: str = "seq") -> DataFrame:
+               value_col: str = "VALUE", order: str = "seq",
+               spellings: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Long to wide: one row per observed key, the first parseable value of each lab.
 
-    Lab names match exactly (case and spaces count). Every key with any
-    observation gets a row; a lab never seen is null.
+    Lab names match exactly (case and spaces count) unless ``spellings``
+    maps a lab to the names accepted for it. Every key with any observation
+    gets a row; a lab never seen is null.
     """
+    spellings = spellings or {}
     parsed = obs.where(F.col(key).isNotNull()).select(
         F.col(key), F.col(name_col), F.col(order), safe_double(value_col).alias("_v"))
     return parsed.groupBy(key).agg(
-        *[first_valid(name_col, lab, F.col("_v"), order).alias(lab) for lab in labs])
+        *[first_valid(name_col, spellings.get(lab, lab), F.col("_v"), order).alias(lab) for lab in labs])
 
 
 def medians(df: DataFrame, cols: Sequence[str]) -> Column:

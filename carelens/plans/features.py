@@ -73,10 +73,13 @@ def condition_rollup(conditions: DataFrame, n: int = 5) -> DataFrame | None:
     return rollups.first_n_text(rows, "patient_id", "cond_text", "seq", n=n, out="conditions_text")
 
 
-def lab_pivot_raw(observations: DataFrame) -> DataFrame:
-    """Per observed patient, the first parseable value of each lab, gaps left null."""
+def lab_pivot_raw(observations: DataFrame, spellings: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per observed patient, the first parseable value of each lab, gaps left null.
+
+    Labs match their exact names; ``spellings`` may list other accepted names per lab.
+    """
     key = _event_key(observations, "observations", required=True)
-    wide = rollups.pivot_labs(observations, key, LABS)
+    wide = rollups.pivot_labs(observations, key, LABS, spellings=spellings)
     return wide.withColumnRenamed(key, "patient_id") if key != "patient_id" else wide
 
 
@@ -85,9 +88,9 @@ def lab_medians(pivot: DataFrame) -> DataFrame:
     return pivot.agg(*[F.median(c).alias(f"{c}_median") for c in LABS])
 
 
-def lab_rollup(observations: DataFrame) -> DataFrame:
+def lab_rollup(observations: DataFrame, spellings: dict[str, list[str]] | None = None) -> DataFrame:
     """First valid labs per observed patient, gaps filled with the observed-patient median."""
-    return rollups.impute_median(lab_pivot_raw(observations), LABS)
+    return rollups.impute_median(lab_pivot_raw(observations, spellings), LABS)
 
 
 def roster(patients: DataFrame | None, encounters: DataFrame | None,

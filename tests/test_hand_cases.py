@@ -169,3 +169,13 @@ def test_metrics_on_fixed_scores(spark):
     expected_loss = -(math.log(0.9) + math.log(0.4) + math.log(0.4) + math.log(0.9)) / 4
     assert row.log_loss == pytest.approx(expected_loss)
     assert row.roc_auc == pytest.approx(0.75)
+
+
+def test_lab_spellings_are_exact_unless_mapped(spark):
+    # Made-up lab lines in several spellings.
+    obs = spark.createDataFrame([(1, "p", "wbc", "9"), (2, "p", "WBC ", "8"), (3, "p", "WBC", "7"),
+                                 (4, "p", "HGB", "13")], OBS)
+    exact = features.lab_pivot_raw(obs).first()
+    assert (exact.WBC, exact.Hemoglobin) == (7.0, None)
+    mapped = features.lab_pivot_raw(obs, {"WBC": ["WBC", "wbc"], "Hemoglobin": ["Hemoglobin", "HGB"]}).first()
+    assert (mapped.WBC, mapped.Hemoglobin) == (9.0, 13.0)
