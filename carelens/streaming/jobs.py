@@ -42,6 +42,40 @@ def _shape(spark: SparkSession, name: str):
     return spark.createDataFrame([], STREAM_SCHEMAS[name])
 
 
+def _partition_first_texts(n: int):
+    """Per input partition: each patient's ``n`` smallest-seq lines, its line count and ICU flag.
+
+    A stateless map-side reduction before the state shuffle, so a patient
+    with a large share of a micro-batch sends at most ``n`` lines per task.
+    The count and flag ride on the first kept line (``_n``, ``icu_flag``).
+    """
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept, counts, flags = [], [], []
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            g = pdf.groupby("patient_id", sort=False)
+            counts.append(g.size())
+            flags.append(g["icu_flag"].max())
+            kept.append(pdf.sort_values(["patient_id", "seq"]).groupby("patient_id", sort=False).head(n))
+        if not kept:
+            return
+        top = (pd.concat(kept).sort_values(["patient_id", "seq"])
+               .groupby("patient_id", sort=False).head(n).reset_index(drop=True))
+        total = pd.concat(counts).groupby(level=0).sum()
+        flag = pd.concat(flags).groupby(level=0).max()
+        first = ~top["patient_id"].duplicated()
+        top["_n"] = np.where(first, top["patient_id"].map(total), 0).astype("int64")
+        top["icu_flag"] = top["patient_id"].map(flag).astype("int32")
+        yield top[["patient_id", "seq", "text", "icu_flag", "_n"]]
+
+    return reduce
+
+
+_LINE_SCHEMA = "patient_id string, seq bigint, text string, icu_flag int, _n bigint"
+
+
 def _first_texts(n: int, out: str, with_flag: bool):
     """State function keeping a patient's ``n`` smallest-seq texts (and any-ICU flag, row count)."""
 
@@ -52,7 +86,7 @@ def _first_texts(n: int, out: str, with_flag: bool):
         else:
             seqs, texts, flag, rows = [], [], 0, 0
         for pdf in batches:
-            rows += len(pdf)
+            rows += int(pdf["_n"].sum())
             if with_flag and len(pdf):
                 flag = max(flag, int(pdf["icu_flag"].max()))
             s = np.concatenate([np.asarray(seqs, dtype=np.int64), pdf["seq"].to_numpy(np.int64)])
@@ -82,7 +116,7 @@ def _encounter_lines(stream: DataFrame, schema_df: DataFrame) -> DataFrame:
 def _condition_lines(stream: DataFrame, schema_df: DataFrame) -> DataFrame:
     return stream.where(F.col("PATIENT").isNotNull()).select(
         F.col("PATIENT").alias("patient_id"), "seq",
-        row_text(schema_df, features.CONDITION_TEXT, "").alias("text"))
+        row_text(schema_df, features.CONDITION_TEXT, "").alias("text"), F.lit(0).alias("icu_flag"))
 
 
 def _first_labs(stream: DataFrame) -> DataFrame:
@@ -101,7 +135,7 @@ def _upsert_into(log: KeyedLog):
 def _stream_encounter_state(spark, source_dir, folder) -> KeyedLog:
     shape = _shape(spark, "encounters")
     stream = read_stream(spark, source_dir, "encounters", shape.schema)
-    lines = _encounter_lines(stream, shape)
+    lines = _encounter_lines(stream, shape).mapInPandas(_partition_first_texts(5), _LINE_SCHEMA)
     rolled = lines.groupBy("patient_id").applyInPandasWithState(
         _first_texts(5, "note", with_flag=True),
         "patient_id string, note string, icu_admit int, encounter_rows bigint",
@@ -114,7 +148,8 @@ def _stream_encounter_state(spark, source_dir, folder) -> KeyedLog:
 def _stream_condition_state(spark, source_dir, folder) -> KeyedLog:
     shape = _shape(spark, "conditions")
     stream = read_stream(spark, source_dir, "conditions", shape.schema)
-    rolled = _condition_lines(stream, shape).groupBy("patient_id").applyInPandasWithState(
+    lines = _condition_lines(stream, shape).mapInPandas(_partition_first_texts(5), _LINE_SCHEMA)
+    rolled = lines.groupBy("patient_id").applyInPandasWithState(
         _first_texts(5, "conditions_text", with_flag=False),
         "patient_id string, conditions_text string", _TEXT_STATE, "Update", GroupStateTimeout.NoTimeout)
     log = KeyedLog(spark, os.path.join(folder, "condition_state"), "patient_id")
