@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,7 +187,7 @@ def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def _first_or_none(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
     try:
         return read_table(spark, source_dir, name)
-    except Exception:
+    except AnalysisException:
         return None
 
 
