@@ -22,8 +22,10 @@ STREAM_EQUIVALENTS = {
     "embedding_stream_alerts": "all_alert_scores",
 }
 
-# Statements that describe a query's rows but omit a run-time column (alerts' ts).
-WITHOUT_RUN_TIME = {"patient_alerts": "alert_scores", "all_patient_alerts": "all_alert_scores"}
+# Statements that describe a query's rows but leave out a column no statement can state:
+# the alerts' run time, or the vectors of an encoder.
+WITHOUT_RUN_TIME = {"patient_alerts": "alert_scores", "all_patient_alerts": "all_alert_scores",
+                    "patient_embeddings_export": "embedding_export_rows"}
 
 
 def sql_for(name: str) -> str:
