@@ -68,3 +68,11 @@ def test_predict_class(spark):
     model = models.train_classifier(df, "label", max_iter=5, max_depth=2)
     out = models.predict_class(model, df).select(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
     assert out == 1.0
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    from carelens.__main__ import main
+    out = tmp_path / "out"
+    assert main(["lab_rollup", str(data_root / "sf0.001"), "--output", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == spark.read.parquet(
+        str(data_root / "sf0.001" / "observations.parquet")).where("PATIENT IS NOT NULL").select("PATIENT").distinct().count()
