@@ -76,3 +76,33 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     assert main(["lab_rollup", str(data_root / "sf0.001"), "--output", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() == spark.read.parquet(
         str(data_root / "sf0.001" / "observations.parquet")).where("PATIENT IS NOT NULL").select("PATIENT").distinct().count()
+
+
+def test_safe_double_agrees_with_the_rule_on_random_text(spark):
+    import math
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    rule = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    texts = []
+
+    @settings(max_examples=300, derandomize=True)
+    @given(st.text(alphabet="0123456789+-.eE ,_dxNaIinf\t", max_size=10))
+    def collect(t):
+        texts.append(t)
+
+    collect()
+
+    def expected(t):
+        s = t.strip()
+        if not rule.fullmatch(s):
+            return None
+        v = float(s)
+        return v if math.isfinite(v) else None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    got = {r.i: r.x for r in df.select("i", safe_double("v").alias("x")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == expected(t), t
