@@ -87,9 +87,8 @@ def alerts_export(df: DataFrame, path: str) -> None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several uses (a statistic and the rows it fills).
 
-    Written to the session's checkpoint folder when one is set, which also
-    cuts the lineage; otherwise kept with ``persist``.
+    The rows go to the shared checkpoint folder, which also cuts the lineage,
+    so a lost executor costs no recomputation of earlier steps.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
