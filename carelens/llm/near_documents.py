@@ -15,6 +15,7 @@ Three facts keep the join small without losing a link:
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 import carelens
 from carelens.llm.components import connected_components
-from carelens.llm.words import hash_runs, hash_words, map_rows, split_words
+from carelens.llm.words import broadcast_if_small, hash_runs, hash_words, map_rows, split_words
 from carelens.sources.sinks import materialize
 
 BLOCK = 64
@@ -39,7 +40,7 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 
 def _repeated(entries: DataFrame) -> DataFrame:
     """Shingles of ``(id, h)`` rows that more than one row holds, with that number."""
-    return entries.groupBy("h").agg(F.count("*").alias("df"), F.min("id").alias("low")).where("df > 1")
+    return entries.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
 
 
 def links_in_block(tokens: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -84,9 +85,8 @@ def smallest_linked(linked: np.ndarray) -> np.ndarray:
 
 
 def _linked_pairs(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """Edges ``u, v`` that connect what is linked within each cluster of sets ``id, n, tokens``."""
-    band = F.floor(F.log("n") / float(np.log(100 / percent))).cast("int")
-    rows = sets.join(clusters, "id").withColumn("band", band)
+    """Edges ``u, v`` that connect what is linked among sets ``id, tokens`` of a cluster ``id, n, cluster``."""
+    rows = clusters.withColumn("band", F.floor(F.log("n") / math.log(100 / percent)).cast("int"))
     blocks = rows.groupBy("cluster", "band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     maps = blocks.groupBy("cluster").agg(
         F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"))
@@ -98,7 +98,7 @@ def _linked_pairs(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFra
         transform(sequence(0, blocks[b] - 1), j -> if(struct(band, block) <= struct(b, j),
             named_struct('b1', band, 'i1', block, 'b2', b, 'i2', j),
             named_struct('b1', b, 'i1', j, 'b2', band, 'i2', block))))))""")
-    rows = rows.select("cluster", "id", "n", "tokens", F.explode(meets).alias("pair"))
+    rows = rows.select("cluster", "id", "n", F.explode(meets).alias("pair")).join(sets, "id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["n", "id"])
@@ -129,37 +129,37 @@ def near_document_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     def head(doc, text):
         found = shingles(text, width)
         n = len(found)
-        return doc, n, found[:max(-(-head_percent * n // 100), n + (-percent * n // 100) + 1) if n else 0]
+        content = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+        return doc, n, content, found[:max(-(-head_percent * n // 100), n + (-percent * n // 100) + 1) if n else 0]
 
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    heads = materialize(map_rows(docs, ["id", "text"], "id long, n long, head array<long>", head))
-    entries = heads.where("id is not null").select("id", "n", F.explode("head").alias("h"))
+    heads = materialize(map_rows(docs, ["id", "text"], "id long, n long, content binary, head array<long>", head))
+    known = heads.where("id is not null").select("id", "n", "content")
+    entries = heads.where("id is not null").select("id", F.explode("head").alias("h"))
     spare = (head_percent - (100 - percent)) / 100
-    hopeful = (entries.join(_repeated(entries).select("h"), "h").groupBy("id", "n").agg(F.count("*").alias("found"))
-               .where(F.col("found") >= F.greatest(F.lit(1), F.ceil(F.lit(spare) * F.col("n") - 1e-6))))
-
-    def whole(doc, text):
-        found = shingles(text, width)
-        return doc, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), found
-
-    sets = materialize(map_rows(docs.join(hopeful.select("id").distinct(), "id", "left_semi"), ["id", "text"],
-                                "id long, n long, content binary, tokens array<long>", whole))
-    firsts = materialize(sets.groupBy("content").agg(F.min("id").alias("first")))
-    single = sets.join(firsts, (sets["content"] == firsts["content"]) & (sets["id"] == firsts["first"]),
-                       "left_semi").select("id", "n", "tokens")
-
-    entries = single.select("id", "n", F.explode("tokens").alias("h"))
-    shared = (entries.join(_repeated(entries), "h").groupBy("id", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("df", "h", "low"))).alias("shared"))
-              .where(100 * F.size("shared") >= percent * F.col("n")))
-    shared = materialize(shared)
-    # The rarest shingles come first; those without a second holder are already left out.
-    first_few = F.expr(f"slice(shared, 1, cast(size(shared) - ceil({percent} * n / 100) + 1 as int))")
-    clusters = connected_components(
-        shared.select("id", F.explode(first_few).alias("s")).select("id", F.col("s.low").alias("low")), "id", "low")
-    edges = _linked_pairs(shared.select("id", "n", F.col("shared.h").alias("tokens")),
-                          clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")), percent)
-    same = sets.join(firsts, "content").select(F.col("id").alias("u"), F.col("first").alias("v"))
+    found = entries.join(_repeated(entries), "h").groupBy("id").agg(F.count("*").alias("found"))
+    hopeful = materialize(known.join(found, "id").where(
+        F.col("found") >= F.greatest(F.lit(1), F.ceil(F.lit(spare) * F.col("n") - 1e-6))).drop("found").distinct())
+    firsts = materialize(hopeful.groupBy("content").agg(F.min("id").alias("first")))
+
+    chosen = broadcast_if_small(firsts.select(F.col("first").alias("id")).distinct())
+    sets = materialize(map_rows(docs.join(chosen, "id", "left_semi"), ["id", "text"],
+                                "id long, tokens array<long>", lambda doc, text: (doc, shingles(text, width))))
+    entries = sets.select("id", F.explode("tokens").alias("h"))
+    # One number names a shingle and puts rare ones first: up to 127 holders in the top byte, then its hash.
+    code = F.shiftleft(F.least("df", F.lit(127)), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64("h"), 8))
+    shared = entries.join(_repeated(entries), "h").groupBy("id").agg(F.sort_array(F.collect_list(code)).alias("tokens"))
+    shared = materialize(shared.join(hopeful.select("id", "n"), "id")
+                         .where(100 * F.size("tokens") >= percent * F.col("n")))
+    # Shingles without a second holder would come first of all; they are already left out.
+    first_few = F.expr(f"slice(tokens, 1, cast(size(tokens) - ceil({percent} * n / 100) + 1 as int))")
+    rare = shared.select("id", F.explode(first_few).alias("h"))
+    near = connected_components(
+        rare.join(rare.groupBy("h").agg(F.min("id").alias("low")), "h").select("id", "low"), "id", "low")
+    clusters = shared.select("id", "n").join(near, F.col("id") == F.col("node")).select(
+        "id", "n", F.col("component").alias("cluster"))
+    edges = _linked_pairs(shared.select("id", "tokens"), clusters, percent)
+    same = hopeful.join(firsts, "content").select(F.col("id").alias("u"), F.col("first").alias("v"))
     groups = connected_components(edges.union(same), "u", "v")
     return (heads.join(groups, heads["id"] == groups["node"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),

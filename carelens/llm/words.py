@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import carelens
 
@@ -36,6 +37,11 @@ def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of a few numbers a row for broadcasting when it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def map_rows(df: DataFrame, columns: list[str], schema: str,
              row: Callable[..., tuple | None], chunk: int = 256) -> DataFrame:
     """Apply ``row(*values)`` to each row inside tasks; ``None`` drops the row.
