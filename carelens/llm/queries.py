@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carelens.llm.language_id import identify_languages, learn_languages
 from carelens.llm.near_documents import near_document_groups
+from carelens.llm.toxicity import learn_toxicity, score_toxicity
 from carelens.sources.tables import read_table
 
 
 def near_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents with a 4-word-shingle Jaccard similarity of 0.85 or more."""
     return near_document_groups(read_table(spark, source_dir, "documents"))
+
+
+def _fold(id_col: str, folds: int) -> Column:
+    return F.crc32(F.col(id_col).cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from four of five folds."""
+    docs = read_table(spark, source_dir, "documents")
+    model = learn_languages(docs.where(_fold("doc_id", 5) != 0))
+    return identify_languages(docs, model).select(
+        "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two of three folds."""
+    docs = read_table(spark, source_dir, "documents")
+    known = _fold("doc_id", 3) != 1
+    languages = learn_languages(docs.where(known))
+    model = learn_toxicity(docs.where(known), read_table(spark, source_dir, "labels").where(known), languages)
+    return score_toxicity(docs, model, languages).select(
+        "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 import carelens
@@ -37,11 +37,33 @@ def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+class Memo(dict):
+    """Bytes computed once per distinct word; forgets all when it holds ``most`` words."""
+
+    def __init__(self, compute: Callable[[bytes], bytes], most: int = 500_000):
+        self.compute, self.most = compute, most
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = out = self.compute(word)
+        return out
+
+    def joined(self, words: list[bytes]) -> bytes:
+        return b"".join(map(self.__getitem__, words))
+
+
 def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """Mark a stored table of a few numbers a row for broadcasting when it has at most ``rows`` rows."""
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def map_batches(df: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` with this package importable in the tasks."""
+    carelens.ship_to_executors(df.sparkSession)
+    return df.mapInArrow(run, schema)
+
+
 def map_rows(df: DataFrame, columns: list[str], schema: str,
              row: Callable[..., tuple | None], chunk: int = 256) -> DataFrame:
     """Apply ``row(*values)`` to each row inside tasks; ``None`` drops the row.
@@ -49,7 +71,6 @@ def map_rows(df: DataFrame, columns: list[str], schema: str,
     Results leave in Arrow batches of ``chunk`` rows, so a task never holds the
     output of more than a few hundred documents.
     """
-    carelens.ship_to_executors(df.sparkSession)
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
@@ -66,4 +87,10 @@ def map_rows(df: DataFrame, columns: list[str], schema: str,
                         [pa.array(values, type=field.type)
                          for values, field in zip(zip(*rows, strict=True), arrow, strict=True)], schema=arrow)
 
-    return df.select(*columns).mapInArrow(run, schema)
+    return map_batches(df.select(*columns), run, schema)
+
+
+def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """At most ``per_label`` rows of each label, chosen by a hash of ``id`` so that every run agrees."""
+    order = Window.partitionBy(label).orderBy(F.xxhash64("id"), "id")
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label).drop("rank")
