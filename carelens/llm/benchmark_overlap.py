@@ -35,18 +35,17 @@ def _fingerprints(df: DataFrame, width: int) -> DataFrame:
     Two texts that share a window share its mark. ``near`` holds the hashes of
     the windows around ``at``, the first of which starts ``size(near) - 1`` words before it.
     """
+    # Outer explodes: Spark would push a plain one's test for empty arrays down and recompute them for each word.
     run = (width + 1) // 2
     span = width - run + 1
     here = [f"get(lowest, j - {span - 1 - k})" for k in range(span)]
     lowest = ", ".join(f"get(runs, i + {k})" for k in range(span))
     near = ", ".join(f"get(windows, j - {span - 1 - k})" for k in range(span))
-    most = f"greatest({', '.join(here)})" if span > 1 else here[0]
-    least = f"least({lowest})" if span > 1 else lowest
     return (df.withColumn("windows", _runs(width)).withColumn("runs", _runs(run)).drop("h")
-            .withColumn("lowest", F.expr(f"transform(runs, (x, i) -> if(get(windows, i) is null, null, {least}))"))
-            .withColumn("found", F.expr(f"""filter(transform(runs, (x, j) -> if(x = {most},
+            .withColumn("lowest", F.expr(f"transform(runs, (x, i) -> if(get(windows, i) is null, null, least({lowest})))"))
+            .withColumn("found", F.expr(f"""filter(transform(runs, (x, j) -> if(x = greatest({", ".join(here)}),
                 named_struct('at', j, 'mark', x, 'near', array({near})), null)), x -> x is not null)"""))
-            .drop("windows", "runs", "lowest").withColumn("found", F.explode("found"))
+            .drop("windows", "runs", "lowest").withColumn("found", F.explode_outer("found"))
             .select("*", "found.*").drop("found"))
 
 
@@ -65,17 +64,18 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_
     items = materialize(items.where("item is not null"))
     texts = _with_hashes(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                                      F.col(text_col).alias("text")), "text")
-    places, windows = [], []
-    short = [r["n"] for r in items.where(F.size("h") < width).select(F.size("h").alias("n")).distinct().collect()]
-    for length in [width, *sorted(short)]:
-        own = items.where(F.size("h") >= width if length == width else F.size("h") == length)
-        windows.append(own.select("item", F.explode(_runs(length)).alias("window")))
-        marks = broadcast_if_small(materialize(_fingerprints(own, length).select("mark").distinct()))
-        near = _fingerprints(texts, length).join(marks, "mark", "left_semi")
-        places.append(near.select("id", "text_hash", F.lit(length).alias("length"),
-                                  (F.col("at") - F.size("near") + 1).alias("first"), F.posexplode("near"))
-                      .select("id", "text_hash", (F.col("first") + F.col("pos")).alias("start"), "length",
-                              F.col("col").alias("window")))
+    long = items.where(F.size("h") >= width)
+    marks = broadcast_if_small(materialize(_fingerprints(long, width).select("mark").distinct()))
+    near = _fingerprints(texts, width).join(marks, "mark", "left_semi")
+    places = [near.select("id", "text_hash", F.lit(width).alias("length"), (F.col("at") - F.size("near") + 1).alias("first"),
+                          F.posexplode_outer("near"))
+              .select("id", "text_hash", "length", (F.col("first") + F.col("pos")).alias("start"), F.col("col").alias("window"))]
+    windows = [long.select("item", F.explode_outer(_runs(width)).alias("window"))]
+    # Items shorter than a window are too short to winnow: every run of their length is looked up.
+    for (length,) in items.where(F.size("h") < width).select(F.size("h")).distinct().collect():
+        windows.append(items.where(F.size("h") == length).select("item", F.explode_outer(_runs(length)).alias("window")))
+        places.append(texts.select("id", "text_hash", F.lit(length).alias("length"),
+                                   F.posexplode_outer(_runs(length)).alias("start", "window")))
     union = lambda parts: parts[0] if len(parts) == 1 else parts[0].union(union(parts[1:]))
     windows = materialize(union(windows).where("window is not null").distinct())
     known = broadcast_if_small(materialize(windows.select("window").distinct()))
