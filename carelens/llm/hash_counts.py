@@ -5,24 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carelens.llm.words import map_batches
 
 SLICE = 1 << 16
-_SCHEMA = "slice int, part int, at binary, n binary"
+_SCHEMA = "slice int, at binary, n binary"
 
 
-def _packed(slots: np.ndarray, counts: np.ndarray, part: int, most: int) -> Iterator[tuple]:
-    """One row per slice of 65,536 slots; counts stop at ``most``."""
+def _packed(slots: np.ndarray, counts: np.ndarray, most: int) -> Iterator[tuple]:
+    """One row for each slice in use; counts stop at ``most``."""
     ends = np.searchsorted(slots, np.arange(slots[0] // SLICE, slots[-1] // SLICE + 2) * SLICE) if len(slots) else []
     kind = np.uint8 if most < 256 else np.int64
     for start, end in zip(ends[:-1], ends[1:], strict=True):
         if end > start:
-            yield (int(slots[start] // SLICE), part, (slots[start:end] % SLICE).astype(np.uint16).tobytes(),
+            yield (int(slots[start] // SLICE), (slots[start:end] % SLICE).astype(np.uint16).tobytes(),
                    np.minimum(counts[start:end], most).astype(kind).tobytes())
 
 
@@ -30,42 +28,38 @@ def slot_counts(df: DataFrame, slots_of: Callable[..., np.ndarray], *, most: int
                 buffer: int = 1 << 22) -> DataFrame:
     """Count the slots that ``slots_of(*values)`` names for each row of ``df``.
 
-    Returns ``slice, part, at, n``: for each slice of the slot space the
+    Returns ``slice, at, n``: for each slice of the slot space the
     16-bit positions in use and their counts. A task sends one sparse sketch for every
-    ``buffer`` slots it met; sketches are merged in groups of bounded size
-    first and then once more.
+    ``buffer`` slots it met. Sketches are added up as they arrive, so merging needs
+    memory for the slots alone, however many tasks there were.
     """
     kind = np.uint8 if most < 256 else np.int64
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        part, held, size = TaskContext.get().partitionId(), [], 0
-
-        def flush():
-            slots, counts = np.unique(np.concatenate(held), return_counts=True)
-            rows = list(_packed(slots, counts, part, most))
-            return pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["slice", "part", "at", "n"]).astype(
-                {"slice": np.int32, "part": np.int32}), preserve_index=False)
-
+        held, size = [], 0
         for batch in batches:
             for values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 held.append(slots_of(*values))
                 size += len(held[-1])
                 if size >= buffer:
-                    yield flush()
+                    yield _batch(_packed(*np.unique(np.concatenate(held), return_counts=True), most))
                     held, size = [], 0
         if size:
-            yield flush()
+            yield _batch(_packed(*np.unique(np.concatenate(held), return_counts=True), most))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, at, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total = totals.setdefault(piece, np.zeros(SLICE, np.int64))
+                total[np.frombuffer(at, np.uint16)] += np.frombuffer(n, kind)
+        for piece, total in totals.items():
+            used = np.flatnonzero(total)
+            yield _batch(_packed(used + piece * SLICE, total[used], most))
+
+    return map_batches(map_batches(df, sketch, _SCHEMA).repartition(64, "slice"), merge, _SCHEMA)
 
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(SLICE, np.int64)
-        for at, n in zip(group["at"], group["n"], strict=True):
-            total[np.frombuffer(at, np.uint16)] += np.frombuffer(n, kind)
-        used = np.flatnonzero(total)
-        return pd.DataFrame({"slice": group["slice"].iloc[:1], "part": 0, "at": [used.astype(np.uint16).tobytes()],
-                             "n": [np.minimum(total[used], most).astype(kind).tobytes()]})
 
-    parts = map_batches(df, sketch, _SCHEMA)
-    some = parts.groupBy("slice", F.expr("part div 256")).applyInPandas(merge, _SCHEMA)
-    return some.groupBy("slice").applyInPandas(merge, _SCHEMA)
+def _batch(rows: Iterator[tuple]) -> pa.RecordBatch:
+    slices, at, counts = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(slices, pa.int32()), pa.array(at), pa.array(counts)], ["slice", "at", "n"])

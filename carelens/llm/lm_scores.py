@@ -26,7 +26,7 @@ def word_slots(text: str | None) -> np.ndarray:
 def _gather(counts: DataFrame, size: int) -> np.ndarray:
     """The merged counts of a fixed number of slots as one array."""
     out = np.zeros(size, np.float32)
-    for row in counts.toLocalIterator():
+    for row in counts.collect():
         out[row["slice"] * SLICE + np.frombuffer(row["at"], np.uint16).astype(np.int64)] = np.frombuffer(row["n"], np.int64)
     return out
 

@@ -54,7 +54,7 @@ def _maybe_repeated(docs: DataFrame, width: int, slots: int) -> np.ndarray:
         return piece, np.packbits(bits).tobytes()
 
     bitmap = np.zeros(len(_SEEDS) * slots // 8, np.uint8)
-    for piece, bits in map_rows(counts, ["slice", "at", "n"], "slice int, bits binary", often).toLocalIterator():
+    for piece, bits in map_rows(counts, ["slice", "at", "n"], "slice int, bits binary", often).collect():
         bitmap[piece * SLICE // 8:(piece + 1) * SLICE // 8] = np.frombuffer(bits, np.uint8)
     return bitmap
 

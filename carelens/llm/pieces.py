@@ -119,11 +119,11 @@ def encode_texts(docs: DataFrame, model: PieceModel, *, id_col: str = "doc_id",
 
 def decode_texts(rows: DataFrame, model: PieceModel, *, id_col: str = "doc_id",
                  tokens_col: str = "tokens") -> DataFrame:
-    """Return ``id_col, text`` for every row; null and empty lists give an empty text."""
+    """Return ``id_col, tokens_col, text`` for every row; null and empty lists give an empty text."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
     kind = rows.schema[id_col].dataType.simpleString()
-    return map_rows(rows, [id_col, tokens_col], f"`{id_col}` {kind}, text string",
-                    lambda doc, ids: (doc, shared.value.decode(ids or [])), 64)
+    return map_rows(rows, [id_col, tokens_col], f"`{id_col}` {kind}, `{tokens_col}` array<int>, text string",
+                    lambda doc, ids: (doc, ids, shared.value.decode(ids or [])), 64)
 
 
 def default_model(folder: str | None = None) -> PieceModel:
