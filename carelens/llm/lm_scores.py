@@ -5,22 +5,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.hash_counts import SLICE, slot_counts
-from carelens.llm.words import Memo, broadcast_if_small, hash_runs, hash_words, map_rows
+from carelens.llm.words import Memo, broadcast_if_small, hash_runs, map_rows
 
 WORD_SLOTS = 1 << 20
 PAIR_SLOTS = 1 << 22
 UNKNOWN, START = 0, 1
-_SLOTS = Memo(lambda word: (hash_words([word]) % np.uint64(WORD_SLOTS - 2) + np.uint64(2)).tobytes())
+_HASHES = Memo(xxhash.xxh64_digest)
 
 
 def word_slots(text: str | None) -> np.ndarray:
     """A slot from 2 upwards for each lower-cased word."""
     words = text.lower().encode("utf-8", "surrogatepass").split() if text else []
-    return np.frombuffer(_SLOTS.joined(words), np.uint64).astype(np.int64)
+    return (np.frombuffer(_HASHES.joined(words), np.uint64) % np.uint64(WORD_SLOTS - 2)).astype(np.int64) + 2
 
 
 def _gather(counts: DataFrame, size: int) -> np.ndarray:

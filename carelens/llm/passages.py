@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.hash_counts import SLICE, slot_counts
-from carelens.llm.words import Memo, hash_runs, hash_words, map_rows
+from carelens.llm.words import Memo, hash_runs, map_rows
 from carelens.sources.sinks import materialize
 
-_HASHES = Memo(lambda word: hash_words([word]).tobytes())
+_HASHES = Memo(xxhash.xxh64_digest)
 _SEEDS = (0, 1)
 
 
