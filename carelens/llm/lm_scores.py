@@ -41,6 +41,10 @@ class ModelPair:
     known: np.ndarray
     weight: float = 20.0
 
+    def __post_init__(self):
+        self.totals = None if self.words is None else self.words.sum(axis=1, dtype=np.float64)
+        self.entries = int(self.known.sum()) + 2
+
     def tokens(self, text: str | None) -> np.ndarray:
         """Vocabulary entries of the text, after a start mark; rare words share one entry."""
         slots = word_slots(text)
@@ -63,8 +67,8 @@ class ModelPair:
         for model, seen in ((1, in_target), (0, True)):
             words = np.maximum(self.words[model][ids] - seen * own_words, 0)
             both = np.maximum(self.pairs[model][pairs] - seen * own_pairs, 0)
-            total = max(self.words[model].sum(dtype=np.float64) - seen * len(ids), 0)
-            alone = (words[1:] + 1) / (total + self.known.sum() + 2)
+            total = max(self.totals[model] - seen * len(ids), 0)
+            alone = (words[1:] + 1) / (total + self.entries)
             chance = (both + self.weight * alone) / (np.maximum(words[:-1], both) + self.weight)
             loss.append(float(-np.log(chance).mean()))
         return count, *loss
@@ -86,11 +90,10 @@ def learn_models(rows: DataFrame, least: int = 3) -> ModelPair:
     words = _gather(slot_counts(rows, lambda text, good: twice(word_slots(text), good, WORD_SLOTS)), 2 * WORD_SLOTS)
     words = words.reshape(2, WORD_SLOTS)
     known = words[0] >= least
-    shared = rows.sparkSession.sparkContext.broadcast(known)
+    shared = rows.sparkSession.sparkContext.broadcast(ModelPair(None, None, known))
 
     def pairs_of(text, good):
-        ids = ModelPair(None, None, shared.value).tokens(text)
-        return twice(pair_slots(ids), good, PAIR_SLOTS)
+        return twice(pair_slots(shared.value.tokens(text)), good, PAIR_SLOTS)
 
     pairs = _gather(slot_counts(rows, pairs_of), 2 * PAIR_SLOTS).reshape(2, PAIR_SLOTS)
     texts = {bool(r["in_target"]): r["n"] for r in rows.groupBy("in_target").agg(F.count("*").alias("n")).collect()}
