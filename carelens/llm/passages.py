@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from carelens.llm.hash_counts import SLICE, slot_counts
 from carelens.llm.words import Memo, hash_runs, map_rows
-from carelens.sources.sinks import materialize
 
 _HASHES = Memo(xxhash.xxh64_digest)
 _SEEDS = (0, 1)
@@ -113,5 +112,5 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
         kept = b" ".join(w for w, g in zip(words, gone, strict=True) if not g)
         return doc, len(words), int(gone.sum()), kept.decode("utf-8", "surrogatepass")
 
-    return map_rows(docs.join(materialize(own), "id", "left"), ["id", "text", "own"],
+    return map_rows(docs.join(own, "id", "left"), ["id", "text", "own"],
                     f"`{id_col}` {kind}, n_words long, n_removed long, kept string", strip, 64)
