@@ -326,6 +326,9 @@ def knn_join(queries: DataFrame, base: DataFrame, k: int, *, id_col: str = "pati
         for r in sorted(head, key=lambda r: (r[0], list(r[1]))):
             first.setdefault(r[0], r)
         head = list(first.values())
+    if not head:
+        return base.sparkSession.createDataFrame(
+            [], "patient_id string, rank int, neighbor_id string, distance double")
     if len(head) <= broadcast_rows:
         # The base is scanned where it lies; repeated rows simply yield repeated candidates.
         raw = base.select(F.col(id_col).alias("_id"), F.col(vector_col).alias("_vec"),

@@ -2,7 +2,7 @@
 
 A *store* is a folder on shared storage that holds the tables a job replaces
 on each run (alerts, vector table, predictions...). Jobs take it as an
-argument; when none is given they use the ``carelens.store.dir`` setting or,
+argument; when none is given they use the ``spark.carelens.store.dir`` setting or,
 failing that, the session's warehouse folder, so every executor can reach it.
 """
 
@@ -22,7 +22,7 @@ def store_root(spark: SparkSession, store: str | None = None) -> str:
     """Folder holding replaced tables: the argument, the setting, or the warehouse."""
     if store:
         return store
-    conf = spark.conf.get("carelens.store.dir", None)
+    conf = spark.conf.get("spark.carelens.store.dir", None)
     if conf:
         return conf
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "carelens")
@@ -53,6 +53,7 @@ def replace_table(df: DataFrame, path: str, *, name: str | None = None) -> DataF
 def csv_sink(df: DataFrame, path: str) -> None:
     """Overwrite headed CSV shards at ``path``; nulls become empty fields."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 

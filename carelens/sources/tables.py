@@ -147,14 +147,13 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, schema: T.Struc
                 *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a named table in a landing folder as a file stream with a fixed schema.
 
-    New files named ``<name>*.parquet`` that land in the folder are picked up
-    by later micro-batches; progress is tracked by the query's checkpoint.
+    New files and table folders named ``<name>*.parquet`` that land in the
+    folder are picked up by later micro-batches; progress is tracked by the query's checkpoint.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(os.path.join(source_dir, f"{name}*.parquet"))
 
 
 def resolve_key(df: DataFrame, candidates: Sequence[str]) -> str | None:

@@ -20,7 +20,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("carelens.store.dir", tempfile.mkdtemp(prefix="carelens-store-"))
+               .config("spark.carelens.store.dir", tempfile.mkdtemp(prefix="carelens-store-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import cosine_distance, join_nonblank, record_json, safe_double
+from carelens.operators.knn import knn_join
 from carelens.plans import features
-from carelens.sources.tables import csv_scan, optional_source, table_profile
+from carelens.sources.sinks import csv_read, csv_sink
+from carelens.sources.tables import csv_scan, optional_source, read_stream, table_profile
 
 
 def test_csv_scan_keeps_file_order_for_first_rows(spark, tmp_path):
@@ -106,3 +108,25 @@ def test_safe_double_agrees_with_the_rule_on_random_text(spark):
     got = {r.i: r.x for r in df.select("i", safe_double("v").alias("x")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == expected(t), t
+
+
+def test_search_without_queries_has_the_usual_columns(spark):
+    base = spark.createDataFrame([("a", [1.0, 0.0])], "patient_id string, embedding array<float>")
+    none = knn_join(base.where("false"), base, 3)
+    assert none.count() == 0 and none.dtypes == knn_join(base.limit(1), base, 3).dtypes
+
+
+def test_csv_sink_keeps_white_space(spark, tmp_path):
+    path = str(tmp_path / "notes")
+    csv_sink(spark.createDataFrame([(" ICU consult ",)], "note string"), path)
+    assert csv_read(spark, path, "note string").first().note == " ICU consult "
+
+
+def test_stream_reads_a_table_that_is_a_folder(spark, tmp_path):
+    rows = spark.range(30).repartition(3)
+    rows.write.parquet(str(tmp_path / "events.parquet"))
+    out = str(tmp_path / "out")
+    query = (read_stream(spark, str(tmp_path), "events", rows.schema).writeStream.trigger(availableNow=True)
+             .option("checkpointLocation", str(tmp_path / "progress")).format("parquet").start(out))
+    query.awaitTermination()
+    assert spark.read.parquet(out).count() == 30
