@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens import ship_to_executors
+from carelens.sources.sinks import materialize
 
 KNN_SCHEMA = "patient_id string, rank int, neighbor_id string, distance double"
 
@@ -89,6 +90,22 @@ def _select_topk(qi: np.ndarray, bid: np.ndarray, key: np.ndarray, k: int) -> np
     return order[rank < k]
 
 
+def _smallest(key: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``k`` smallest values of each row; of equal values the first columns win.
+
+    So a block of many identical vectors yields ``k`` candidates a query, not all of its rows.
+    """
+    k = min(k, key.shape[1])
+    bound = np.partition(key, k - 1, axis=1)[:, k - 1:k]
+    near = key <= bound
+    crowded = np.flatnonzero(near.sum(axis=1) > k)
+    if crowded.size:
+        tied = key[crowded] == bound[crowded]
+        room = k - (near[crowded] & ~tied).sum(axis=1, keepdims=True)
+        near[crowded] &= ~tied | (tied.cumsum(axis=1, dtype=np.int32) <= room)
+    return np.nonzero(near)
+
+
 def _block_candidates(q_ids: np.ndarray, q_unit: np.ndarray, b_ids: np.ndarray,
                       b_unit: np.ndarray, b_copies: np.ndarray, k: int,
                       exclude_self: bool) -> tuple[np.ndarray, ...]:
@@ -97,11 +114,12 @@ def _block_candidates(q_ids: np.ndarray, q_unit: np.ndarray, b_ids: np.ndarray,
     if nb == 0 or q_ids.size == 0:
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(0), np.zeros(0)
+    by_id = np.argsort(b_ids, kind="stable")
+    b_ids, b_unit = b_ids[by_id], b_unit[by_id]
     same: dict[str, list[int]] = {}
     if exclude_self:
         for j, b in enumerate(b_ids):
             same.setdefault(b, []).append(j)
-    kk = min(k, nb)
     parts_q, parts_b, parts_d, parts_k = [], [], [], []
     for s in range(0, q_ids.size, _QUERY_CHUNK):
         dist = 1.0 - q_unit[s:s + _QUERY_CHUNK] @ b_unit.T
@@ -112,8 +130,7 @@ def _block_candidates(q_ids: np.ndarray, q_unit: np.ndarray, b_ids: np.ndarray,
                 hit = same.get(q)
                 if hit:
                     key[i, hit] = np.inf
-        bound = np.partition(key, kk - 1, axis=1)[:, kk - 1]
-        qi, bi = np.nonzero(key <= bound[:, None])
+        qi, bi = _smallest(key, k)
         kv = key[qi, bi]
         finite = np.isfinite(kv)
         qi, bi, kv = qi[finite], bi[finite], kv[finite]
@@ -126,7 +143,7 @@ def _block_candidates(q_ids: np.ndarray, q_unit: np.ndarray, b_ids: np.ndarray,
     dv = np.concatenate(parts_d)
     kv = np.concatenate(parts_k)
     keep = _select_topk(qi, b_ids[bi], kv, k)
-    return qi[keep], bi[keep], dv[keep], kv[keep]
+    return qi[keep], by_id[bi[keep]], dv[keep], kv[keep]
 
 
 def _candidate_table(q_ids, b_ids, b_copies, qi, bi, dv, kv) -> pa.Table:
@@ -152,19 +169,15 @@ def _distinct_queries(queries: DataFrame, id_col: str, vector_col: str) -> DataF
 def _finish(candidates: DataFrame, k: int) -> DataFrame:
     """Expand copies, keep the k best per query by (distance, neighbour id), materialise.
 
-    The result is written once to the session's checkpoint folder (or
-    persisted when none is set), so reports that use the neighbour relation
-    several times never repeat the search.
+    The result is written once to the session's checkpoint folder, so reports
+    that use the neighbour relation several times never repeat the search.
     """
     expanded = candidates.withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(k)))))
     w = Window.partitionBy("patient_id").orderBy("_dkey", "neighbor_id")
-    result = (expanded.withColumn("rank", F.row_number().over(w))
-              .where(F.col("rank") <= k)
-              .select("patient_id", F.col("rank").cast("int"), "neighbor_id", "distance"))
-    if result.sparkSession.sparkContext.getCheckpointDir():
-        return result.checkpoint(eager=True)
-    return result.persist()
+    return materialize(expanded.withColumn("rank", F.row_number().over(w))
+                       .where(F.col("rank") <= k)
+                       .select("patient_id", F.col("rank").cast("int"), "neighbor_id", "distance"))
 
 
 def _broadcast_search(rows: list, base: DataFrame, k: int, exclude_self: bool) -> DataFrame:
@@ -176,7 +189,7 @@ def _broadcast_search(rows: list, base: DataFrame, k: int, exclude_self: bool) -
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, unit = shared.value
-        found_q, found_b, found_d, found_k, found_c = [], [], [], [], []
+        best = None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -184,19 +197,15 @@ def _broadcast_search(rows: list, base: DataFrame, k: int, exclude_self: bool) -
             b_unit = _unit(_matrix(batch.column("_vec")))
             copies = batch.column("_copies").to_numpy(zero_copy_only=False)
             qi, bi, dv, kv = _block_candidates(ids, unit, b_ids, b_unit, copies, k, exclude_self)
-            found_q.append(qi)
-            found_b.append(b_ids[bi])
-            found_d.append(dv)
-            found_k.append(kv)
-            found_c.append(copies[bi])
-        if not found_q:
-            return
-        qi = np.concatenate(found_q)
-        nb = np.concatenate(found_b)
-        keep = _select_topk(qi, nb, np.concatenate(found_k), k)
-        table = _candidate_table(ids, nb, np.concatenate(found_c), qi[keep], keep,
-                                 np.concatenate(found_d)[keep], np.concatenate(found_k)[keep])
-        yield from table.to_batches()
+            found = (qi, b_ids[bi], kv, dv, copies[bi])
+            if best is not None:
+                # Only k candidates a query outlive a batch.
+                found = tuple(np.concatenate(pair) for pair in zip(best, found, strict=True))
+            keep = _select_topk(*found[:3], k)
+            best = tuple(values[keep] for values in found)
+        if best is not None:
+            qi, near, kv, dv, copies = best
+            yield from _candidate_table(ids, near, copies, qi, np.arange(len(near)), dv, kv).to_batches()
 
     candidates = base.select("_id", "_vec", "_copies").mapInArrow(search, _CANDIDATES)
     return _finish(candidates, k)
@@ -244,6 +253,8 @@ def _pair_candidates(ids: np.ndarray, unit: np.ndarray, copies: np.ndarray, blk:
     same id share a block, so leaving a patient's own rows out only matters
     on the diagonal (``lo == hi``), which is one ordinary block search.
     """
+    by_id = np.argsort(ids, kind="stable")
+    ids, unit, copies, blk = ids[by_id], unit[by_id], copies[by_id], blk[by_id]
     left = np.nonzero(blk == lo)[0]
     if lo == hi:
         if left.size == 0:
@@ -255,19 +266,15 @@ def _pair_candidates(ids: np.ndarray, unit: np.ndarray, copies: np.ndarray, blk:
     if left.size == 0 or right.size == 0:
         return _ARROW_CANDIDATES.empty_table()
     l_ids, r_ids, l_unit, r_unit = ids[left], ids[right], unit[left], unit[right]
-    kr, kl = min(k, right.size), min(k, left.size)
     fwd, back = ([], [], [], []), ([], [], [], [])
     for s in range(0, left.size, _QUERY_CHUNK):
         dist = 1.0 - l_unit[s:s + _QUERY_CHUNK] @ r_unit.T
         np.clip(dist, 0.0, 2.0, out=dist)
         key = np.round(dist, 12)
-        row_bound = np.partition(key, kr - 1, axis=1)[:, kr - 1]
-        qi, bi = np.nonzero(key <= row_bound[:, None])
+        qi, bi = _smallest(key, k)
         for acc, v in zip(fwd, (qi + s, bi, dist[qi, bi], key[qi, bi])):
             acc.append(v)
-        c = min(kl, key.shape[0])
-        col_bound = np.partition(key, c - 1, axis=0)[c - 1, :]
-        li, rj = np.nonzero(key <= col_bound[None, :])
+        rj, li = _smallest(key.T, k)
         for acc, v in zip(back, (rj, li + s, dist[li, rj], key[li, rj])):
             acc.append(v)
     fq, fb, fd, fk = (np.concatenate(a) for a in fwd)
