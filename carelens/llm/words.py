@@ -91,6 +91,13 @@ def map_rows(df: DataFrame, columns: list[str], schema: str,
 
 
 def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, chosen by a hash of ``id`` so that every run agrees."""
+    """At most ``per_label`` rows of each label, chosen by a hash of ``id`` so that every run agrees.
+
+    The smallest hashes win. A label's size tells below which hash about four times
+    ``per_label`` rows lie, so only those are ranked, however common the label is.
+    """
     order = Window.partitionBy(label).orderBy(F.xxhash64("id"), "id")
+    sizes = rows.groupBy(label).agg(F.count("*").alias("size"))
+    share = F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5
+    rows = rows.join(F.broadcast(sizes), label).where(share * F.col("size") <= 4 * per_label).drop("size")
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label).drop("rank")
