@@ -8,8 +8,10 @@ replace a stored table write it under the store folder (see
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from carelens.sources.tables import (EMBEDDINGS_SCHEMA, RAW_TABLES, WAREHOUSE_TA
                                      optional_source, read_table)
 from carelens.sources.tables import table_profile as tables_profile
 from carelens.streaming import jobs as streams
+from carelens.streaming.state import job_folder
 
 ALERT_COLUMNS = ("patient_id string, icu_flag boolean, icu_risk_score double, "
                  "heuristic_risk_score double, summary string, ts timestamp")
@@ -54,11 +57,11 @@ def embedding_validation(spark: SparkSession, source_dir: str, *, store: str | N
 def embeddings_jsonl_roundtrip(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
     """Write the embeddings as JSON lines (nulls kept) and load them back with a fixed schema."""
     emb = read_table(spark, source_dir, "patient_embeddings")
-    path = _store(spark, "patient_embeddings_jsonl", store)
     out = emb.select("patient_id", "note", "icu_admit",
                      F.col("embedding").cast("array<double>").alias("embedding"))
-    sinks.embeddings_jsonl_sink(out, path)
-    return jsonl_scan(spark, path, EMBEDDINGS_SCHEMA)
+    folder = sinks.store_run(spark, _store(spark, "patient_embeddings_jsonl", store),
+                             partial(sinks.embeddings_jsonl_sink, out))
+    return jsonl_scan(spark, folder, EMBEDDINGS_SCHEMA)
 
 
 # ---------------------------------------------------------------- searches
@@ -137,18 +140,18 @@ def patient_alerts(spark: SparkSession, source_dir: str, *, at: float = 0.5,
 
 def all_patient_alerts(spark: SparkSession, source_dir: str, *, at: float = 0.5,
                        store: str | None = None) -> DataFrame:
-    """Score every patient with a usable vector and replace the stored full alerts table."""
+    """Score every patient with a usable vector and replace the stored alerts table."""
     emb, feat = _uploads(spark, source_dir)
     alerts = wh.patient_alerts(emb, feat, sample=None, limit=None, at=at)
-    return sinks.replace_table(alerts, _store(spark, "patient_alerts_all", store))
+    return sinks.replace_table(alerts, _store(spark, "patient_alerts", store))
 
 
 def alerts_export(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
     """Export the whole alerts table as headed CSV shards and read the export back."""
     alerts = patient_alerts(spark, source_dir, store=store)
-    path = _store(spark, "patient_alerts_export", store)
-    sinks.alerts_export(alerts, path)
-    return sinks.csv_read(spark, path, ALERT_COLUMNS)
+    folder = sinks.store_run(spark, _store(spark, "patient_alerts_export", store),
+                             partial(sinks.alerts_export, alerts))
+    return sinks.csv_read(spark, folder, ALERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- warehouse model inputs
@@ -235,10 +238,8 @@ def lab_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def observation_value_parse(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
     """Parse every observation value; store numeric-typed rows that do not parse."""
     obs = read_table(spark, source_dir, "observations")
-    parsed = features.observation_value_parse(obs)
-    bad = obs.join(parsed.where("quarantined").select("seq"), "seq", "left_semi")
-    sinks.replace_table(bad, _store(spark, "observation_quarantine", store))
-    return parsed
+    sinks.replace_table(obs.where(features.unparsed_number()), _store(spark, "observation_quarantine", store))
+    return features.observation_value_parse(obs)
 
 
 def _build(spark: SparkSession, tables: dict[str, DataFrame | None], store: str | None) -> DataFrame:
@@ -308,11 +309,16 @@ def holdout_accuracy(spark: SparkSession, source_dir: str, *, seed: int = 42) ->
 def icu_probabilities(spark: SparkSession, source_dir: str, *, seed: int = 42,
                       store: str | None = None) -> DataFrame:
     """Train the default preset on 80% with the real label; score and export every patient."""
-    model, only, frame = notebook.train_probability_model(_built_features(spark, source_dir), seed=seed)
+    return _export_probabilities(_built_features(spark, source_dir), seed, store)
+
+
+def _export_probabilities(built: DataFrame, seed: int, store: str | None) -> DataFrame:
+    spark = built.sparkSession
+    model, only, frame = notebook.train_probability_model(built, seed=seed)
     probs = notebook.score(model, only, frame, "icu_pred_prob")
-    path = _store(spark, "icu_pred_prob_csv", store)
-    sinks.probabilities_csv_sink(probs, path)
-    return sinks.csv_read(spark, path, "patient_id string, icu_pred_prob double")
+    folder = sinks.store_run(spark, _store(spark, "icu_pred_prob_csv", store),
+                             partial(sinks.probabilities_csv_sink, probs))
+    return sinks.csv_read(spark, folder, "patient_id string, icu_pred_prob double")
 
 
 def model_store_reload(spark: SparkSession, source_dir: str, *, seed: int = 42,
@@ -327,26 +333,40 @@ def model_store_reload(spark: SparkSession, source_dir: str, *, seed: int = 42,
 
 # ---------------------------------------------------------------- warehouse model
 
-def _warehouse_model(spark: SparkSession, source_dir: str, store: str | None):
+def _warehouse_model_path(spark: SparkSession, source_dir: str, store: str | None) -> str:
+    """Each source folder has a warehouse model of its own."""
+    return job_folder(_store(spark, "models", store), "icu_warehouse", source_dir)
+
+
+def _train_warehouse_model(spark: SparkSession, source_dir: str, store: str | None,
+                           alerts: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Train on the features and their alerts and store the model; also returns the training rows."""
     emb, feat = _uploads(spark, source_dir)
-    sinks.checkpoint_root(spark)
-    frame = wh.training_frame(feat, wh.patient_alerts(emb, feat)).checkpoint(eager=True)
+    frame = sinks.materialize(wh.training_frame(feat, wh.patient_alerts(emb, feat) if alerts is None else alerts))
     model = models.train_classifier(frame, "label_bool", **models.WAREHOUSE_PRESET)
-    stored = models.replace_model(model, _store(spark, "models/icu_xgb", store))
-    return stored, frame, feat
+    return models.replace_model(model, _warehouse_model_path(spark, source_dir, store)), frame
+
+
+def _report(model: PipelineModel, frame: DataFrame) -> DataFrame:
+    scored = sinks.materialize(models.predict_probability(model, frame, out="_p").select("label_bool", "_p"))
+    return models.evaluate_classifier(scored, "label_bool", "_p")
 
 
 def model_report(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
     """Train the warehouse classifier, store it, and evaluate it on its training rows."""
-    model, frame, _ = _warehouse_model(spark, source_dir, store)
-    scored = models.predict_probability(model, frame, out="_p")
-    return models.evaluate_classifier(scored, "label_bool", "_p")
+    return _report(*_train_warehouse_model(spark, source_dir, store))
 
 
 def model_predictions(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
-    """Score every uploaded features row with the stored warehouse model; replace the predictions table."""
-    model, _, feat = _warehouse_model(spark, source_dir, store)
-    filled = wh.filled_labs(feat)
+    """Score every uploaded features row with the stored warehouse model; replace the predictions table.
+
+    The model is the one that ``model_report`` stored for this source folder;
+    one is trained and stored first where there is none yet.
+    """
+    model = models.stored_model(spark, _warehouse_model_path(spark, source_dir, store))
+    if model is None:
+        model, _ = _train_warehouse_model(spark, source_dir, store)
+    filled = wh.filled_labs(read_table(spark, source_dir, "patient_features"))
     preds = models.predict_probability(model, filled, out="xgb_pred_prob").select("patient_id", "xgb_pred_prob")
     return sinks.replace_table(preds, _store(spark, "patient_xgb_preds", store))
 
@@ -360,27 +380,34 @@ def confusion_matrix(spark: SparkSession, source_dir: str, *, store: str | None
 
 # ---------------------------------------------------------------- embeddings and exports
 
-def note_embedding(spark: SparkSession, source_dir: str) -> DataFrame:
+def note_embedding(spark: SparkSession, source_dir: str, *,
+                   encoder: embedding.EncoderFactory | None = None) -> DataFrame:
     """Embed each stored patient note (one row per distinct embeddings row)."""
     notes = read_table(spark, source_dir, "patient_embeddings").select("patient_id", "note").distinct()
-    return embedding.embed_text(notes, "note").select("patient_id", "embedding")
+    return embedding.embed_text(notes, "note", encoder=encoder).select("patient_id", "embedding")
 
 
-def patient_embeddings_export(spark: SparkSession, source_dir: str, *,
-                              store: str | None = None) -> DataFrame:
+def patient_embeddings_export(spark: SparkSession, source_dir: str, *, store: str | None = None,
+                              encoder: embedding.EncoderFactory | None = None) -> DataFrame:
     """Embed each patient's combined text; export JSON lines and the headed features file."""
-    built = _built_features(spark, source_dir)
+    return _export_embeddings(_built_features(spark, source_dir), store, encoder)
+
+
+def _export_embeddings(built: DataFrame, store: str | None,
+                       encoder: embedding.EncoderFactory | None = None) -> DataFrame:
+    spark = built.sparkSession
     labelled = labels.effective_label(built)
-    embedded = embedding.embed_text(labelled, "combined_text").checkpoint(eager=True)
+    embedded = sinks.materialize(embedding.embed_text(labelled, "combined_text", encoder=encoder))
     jsonl = embedded.select("patient_id", F.col("combined_text").alias("note"),
                             F.col("label").alias("icu_admit"), "embedding")
-    jsonl_path = _store(spark, "patient_embeddings_export_jsonl", store)
-    sinks.embeddings_jsonl_sink(jsonl, jsonl_path)
-    demo = F.when(F.col("label_source") == F.lit(labels.DEMO_SOURCE), F.col("label"))
-    table = embedded.select(*features.FEATURE_COLUMNS, demo.alias("icu_admit_demo"),
+    folder = sinks.store_run(spark, _store(spark, "patient_embeddings_export_jsonl", store),
+                             partial(sinks.embeddings_jsonl_sink, jsonl))
+    # The demonstration label has a column only where it stands in for the real one.
+    real = embedded.where(F.col("label_source") == F.lit(labels.DEMO_SOURCE)).isEmpty()
+    table = embedded.select(*features.FEATURE_COLUMNS, *([] if real else [F.col("label").alias("icu_admit_demo")]),
                             "label_source", "embedding")
-    sinks.features_csv_sink(table, _store(spark, "patient_risk_features_csv", store))
-    return jsonl_scan(spark, jsonl_path, EMBEDDINGS_SCHEMA)
+    sinks.store_run(spark, _store(spark, "patient_risk_features_csv", store), partial(sinks.features_csv_sink, table))
+    return jsonl_scan(spark, folder, EMBEDDINGS_SCHEMA)
 
 
 # ---------------------------------------------------------------- language-model columns
@@ -428,9 +455,8 @@ def generated_assessment(spark: SparkSession, source_dir: str, *, seed: int = 42
     valid = valid_vectors(emb)
     probe = wh.seeded_pick(valid, seed)
     near = wh.similar_patients(emb, feat, probe=probe).drop("neighbor_count")
-    prompts = generation.assessment_prompts(
-        near.select("patient_id", "combined_text", "distance"), feat, note_col="combined_text")
-    rows = near.join(prompts, "patient_id")
+    # A patient stored twice may be two of the neighbours, so each row carries its own prompts.
+    rows = generation.assessment_prompts(near, feat, note_col="combined_text", keep=near.columns)
     for prompt, params, parse, out in (
             ("prompt_bool", generation.BOOL_PARAMS, generation.as_bool, "needs_icu_bool"),
             ("prompt_double", generation.DOUBLE_PARAMS, generation.as_double, "ai_icu_risk_score"),
@@ -503,12 +529,13 @@ def notebook_run(spark: SparkSession, source_dir: str, *, seed: int = 42,
                  store: str | None = None) -> DataFrame:
     """The whole record-export job: features, holdout accuracy, embeddings, exports, probabilities."""
     built = patient_feature_build(spark, source_dir, store=store)
-    accuracy = notebook.holdout_accuracy(built, seed=seed).first()
-    exported = patient_embeddings_export(spark, source_dir, store=store)
-    probs = icu_probabilities(spark, source_dir, seed=seed, store=store)
+    holdout = sinks.materialize(notebook.holdout_accuracy(built, seed=seed))
+    accuracy = holdout.first()
+    exported = _export_embeddings(built, store)
+    probs = _export_probabilities(built, seed, store)
     return _summary(spark, [
         ("patient_feature_build", built, "stored patient features"),
-        ("holdout_accuracy", built.limit(0),
+        ("holdout_accuracy", holdout,
          f"accuracy={accuracy['accuracy']} test_rows={accuracy['test_rows']} label={accuracy['label_source']}"),
         ("patient_embeddings_export", exported, "JSON lines and features file written"),
         ("icu_probabilities", probs, "probability CSV written"),
@@ -522,13 +549,10 @@ def warehouse_script_run(spark: SparkSession, source_dir: str, *, store: str | N
     profile = distance_profile(spark, source_dir)
     rare = rare_pattern_clusters(spark, source_dir)
     alerts = patient_alerts(spark, source_dir, store=store)
-    model, frame, feat = _warehouse_model(spark, source_dir, store)
-    report = models.evaluate_classifier(models.predict_probability(model, frame, out="_p"), "label_bool", "_p")
-    preds = sinks.replace_table(
-        models.predict_probability(model, wh.filled_labs(feat), out="xgb_pred_prob")
-        .select("patient_id", "xgb_pred_prob"), _store(spark, "patient_xgb_preds", store))
-    confusion = models.confusion_matrix(feat, preds).first()
-    metrics = report.first()
+    report = sinks.materialize(_report(*_train_warehouse_model(spark, source_dir, store, alerts)))
+    preds = model_predictions(spark, source_dir, store=store)
+    matrix = sinks.materialize(models.confusion_matrix(read_table(spark, source_dir, "patient_features"), preds))
+    confusion, metrics = matrix.first(), report.first()
     return _summary(spark, [
         ("vectorize_embeddings", vectors, "stored vector table"),
         ("similar_patients", similar, "ten nearest vectors of one probe"),
@@ -537,5 +561,5 @@ def warehouse_script_run(spark: SparkSession, source_dir: str, *, store: str | N
         ("patient_alerts", alerts, "stored alerts table"),
         ("model_report", report, " ".join(f"{k}={metrics[k]}" for k in metrics.asDict())),
         ("model_predictions", preds, "stored predictions table"),
-        ("confusion_matrix", preds.limit(0), " ".join(f"{k}={confusion[k]}" for k in confusion.asDict())),
+        ("confusion_matrix", matrix, " ".join(f"{k}={confusion[k]}" for k in confusion.asDict())),
     ])

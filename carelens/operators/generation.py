@@ -50,16 +50,19 @@ class Backend(Protocol):
 BackendFactory = Callable[[], Backend]
 
 
-def assessment_prompts(notes: DataFrame, labs_text: DataFrame, note_col: str = "note") -> DataFrame:
-    """The three prompts per patient from its note and the labs as stored (untrimmed text).
+def assessment_prompts(notes: DataFrame, labs_text: DataFrame, note_col: str = "note",
+                       keep: Sequence[str] = ("patient_id",)) -> DataFrame:
+    """The three prompts per row of ``notes`` from its note and the labs as stored (untrimmed text).
 
     Any missing part, including a missing features row, makes a prompt null.
+    ``keep`` names the columns of ``notes`` that stay beside the prompts.
     """
-    j = notes.join(labs_text.select("patient_id", "WBC", "Hemoglobin", "Creatinine"), "patient_id", "left")
-    n, w, h, c = (F.col(x).cast("string") for x in (note_col, "WBC", "Hemoglobin", "Creatinine"))
+    labs = labs_text.select("patient_id", F.struct("WBC", "Hemoglobin", "Creatinine").alias("_labs"))
+    j = notes.join(labs, "patient_id", "left")
+    n, w, h, c = (F.col(x).cast("string") for x in (note_col, "_labs.WBC", "_labs.Hemoglobin", "_labs.Creatinine"))
     b, d, t = BOOL_PROMPT, DOUBLE_PROMPT, TEXT_PROMPT
     return j.select(
-        "patient_id",
+        *keep,
         render_prompt([b[0], n, b[1], w, b[2], h, b[3], c]).alias("prompt_bool"),
         render_prompt([d[0], n, d[1], w, d[2], c]).alias("prompt_double"),
         render_prompt([t[0], n, t[1], w, t[2], h, t[3], c]).alias("prompt_text"),

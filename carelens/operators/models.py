@@ -13,9 +13,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.sources.sinks import current_run, store_run
+
 FEATURES = ("WBC", "Hemoglobin", "Creatinine")
 
 # Training presets: the notebook's holdout model, the library-default model the
@@ -42,9 +44,14 @@ def train_classifier(df: DataFrame, label: str, features: Sequence[str] = FEATUR
 
 
 def replace_model(model: PipelineModel, path: str) -> PipelineModel:
-    """Store the model at ``path`` (replacing any earlier one) and load it back."""
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    """Store the model as the current one at ``path`` and load it back."""
+    return PipelineModel.load(store_run(SparkSession.active(), path, model.write().save))
+
+
+def stored_model(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The current model at ``path``, or None before the first one is stored."""
+    folder = current_run(spark, path)
+    return PipelineModel.load(folder) if folder else None
 
 
 def predict_probability(model: PipelineModel, df: DataFrame, out: str = "probability_1") -> DataFrame:

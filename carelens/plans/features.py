@@ -10,7 +10,7 @@ Patient keys are matched exactly: case and spaces count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import icu_flag, join_nonblank, row_text, safe_double
@@ -119,9 +119,12 @@ def assemble_features(roster_ids: DataFrame, notes: DataFrame | None, conditions
     ``notes`` holds (patient_id, note, icu_admit), ``conditions_text``
     (patient_id, conditions_text) and ``labs`` the observed-patient labs,
     already median-filled. ``None`` marks an absent source. Labs are filled
-    again with the median over the listed patients.
+    again with the median over the listed patients, before the texts join.
     """
-    df = roster_ids
+    if labs is not None:
+        df = rollups.impute_median(roster_ids.join(labs.select("patient_id", *LABS), "patient_id", "left"), LABS)
+    else:
+        df = roster_ids.withColumns({c: F.lit(None).cast("double") for c in LABS})
     if notes is not None:
         df = df.join(notes, "patient_id", "left")
     else:
@@ -130,11 +133,6 @@ def assemble_features(roster_ids: DataFrame, notes: DataFrame | None, conditions
         df = df.join(conditions_text, "patient_id", "left")
     else:
         df = df.withColumn("conditions_text", F.lit(""))
-    if labs is not None:
-        df = df.join(labs.select("patient_id", *LABS), "patient_id", "left")
-    else:
-        df = df.withColumns({c: F.lit(None).cast("double") for c in LABS})
-    df = rollups.impute_median(df, LABS)
     return df.select(
         "patient_id", "note", "icu_admit", "conditions_text", *LABS,
         join_nonblank("note", "conditions_text").alias("combined_text"))
@@ -180,12 +178,16 @@ def orphan_references(patients: DataFrame, events: dict[str, DataFrame]) -> Data
     return out
 
 
+def unparsed_number() -> Column:
+    """Whether an observation line is typed as numeric but its value is no finite number."""
+    return F.coalesce((F.col("TYPE") == F.lit("numeric")) & safe_double("VALUE").isNull(), F.lit(False))
+
+
 def observation_value_parse(observations: DataFrame) -> DataFrame:
     """Every observation's value as a finite double where it is one, and a quarantine flag."""
     v = safe_double("VALUE")
     return observations.select(
-        "seq", v.alias("value_num"), v.isNotNull().alias("parsed"),
-        F.coalesce((F.col("TYPE") == F.lit("numeric")) & v.isNull(), F.lit(False)).alias("quarantined"))
+        "seq", v.alias("value_num"), v.isNotNull().alias("parsed"), unparsed_number().alias("quarantined"))
 
 
 def upsert_features(old: DataFrame, new: DataFrame) -> DataFrame:

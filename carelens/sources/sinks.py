@@ -9,7 +9,11 @@ failing that, the session's warehouse folder, so every executor can reach it.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,15 +40,48 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def store_run(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder under ``path``, then make it the current one; returns that folder.
+
+    Nothing is overwritten, so jobs that store the same name at the same time
+    both succeed and frames over earlier runs stay readable. A run that fails
+    never becomes current. Old runs stay until their owner removes them.
+    """
+    run = f"run={datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    folder = f"{path}/files/{run}"
+    write(folder)
+    spark.range(0, 1, 1, 1).write.parquet(f"{path}/complete/{run}")
+    return folder
+
+
+def current_run(spark: SparkSession, path: str) -> str | None:
+    """Folder of the last complete run stored under ``path``, or None."""
+    try:
+        runs = spark.read.schema("id long, run string").parquet(f"{path}/complete")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    last = runs.agg(F.max("run")).first()[0]
+    return f"{path}/files/run={last}" if last else None
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that ``replace_table`` stored at ``path``."""
+    folder = current_run(spark, path)
+    if not folder:
+        raise FileNotFoundError(f"no complete table is stored at {path}")
+    return spark.read.parquet(folder)
+
+
 def replace_table(df: DataFrame, path: str, *, name: str | None = None) -> DataFrame:
-    """Create or overwrite a Parquet table at ``path`` and return it as read back.
+    """Create or replace the table stored at ``path`` and return it as read back.
 
     Reading back cuts the lineage: later steps and repeated actions see the
     stored rows (with one run time, one set of model scores...) instead of
     recomputing them. ``name`` also registers it as a temporary view.
     """
-    df.write.mode("overwrite").parquet(path)
-    out = df.sparkSession.read.parquet(path)
+    out = df.sparkSession.read.parquet(store_run(df.sparkSession, path, df.write.parquet))
     if name:
         out.createOrReplaceTempView(name)
     return out

@@ -24,7 +24,8 @@ BATCH_COL = "batch_id"
 
 def job_folder(root: str, job: str, source_dir: str) -> str:
     """A folder per (job, source): results and checkpoints of one stream live together."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    source = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return os.path.join(root, f"{job}-{tag}")
 
 

@@ -97,6 +97,20 @@ def test_generation_jobs_parse_replies(spark, small, store):
     assert assessed.count() == 10
 
 
+def test_assessment_keeps_one_row_per_neighbour_of_a_patient_stored_twice(spark, small, tmp_path):
+    emb = spark.read.parquet(f"{small}/patient_embeddings.parquet")
+    emb.union(emb).write.parquet(str(tmp_path / "patient_embeddings.parquet"))
+    spark.read.parquet(f"{small}/patient_features.parquet").write.parquet(str(tmp_path / "patient_features.parquet"))
+    assert jobs.generated_assessment(spark, str(tmp_path), store=str(tmp_path / "store")).count() == 10
+
+
+def test_whole_runs_report_every_step(spark, small, store):
+    for run in (jobs.notebook_run, jobs.warehouse_script_run):
+        steps = {r.name: r.output_rows for r in run(spark, small, store=store).collect()}
+        assert all(steps.values()), steps
+        assert steps.get("holdout_accuracy", 1) == steps.get("confusion_matrix", 1) == 1
+
+
 def test_generate_marks_unparsed_replies(spark):
     class Odd:
         # Made-up replies that a model might give.

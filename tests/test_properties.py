@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelens import jobs
 from carelens.operators import embedding, labels, models
-from carelens.operators.knn import knn_join
+from carelens.operators.knn import _smallest, knn_join
 from carelens.operators.rollups import first_n_text, impute_median
 from carelens.sources import sinks
 from carelens.sources.tables import EMBEDDINGS_SCHEMA, jsonl_scan
@@ -51,6 +52,22 @@ def test_knn_equals_brute_force(spark, exclude_self, paths):
         assert all(abs(r[2] - d) < 1e-9 for r, (_, d) in zip(rows, want[q]))
 
 
+def test_a_block_of_equal_vectors_yields_k_candidates_a_query():
+    key = np.array([[0.5] * 8, [0.1, 0.5, 0.5, 0.2, 0.5, 0.9, 0.5, 0.5]])
+    rows, cols = _smallest(key, 3)
+    assert rows.tolist() == [0, 0, 0, 1, 1, 1] and cols.tolist() == [0, 1, 2, 0, 1, 3]
+
+
+def test_stored_tables_survive_later_and_simultaneous_runs(spark, tmp_path):
+    path = str(tmp_path / "t")
+    assert sinks.current_run(spark, path) is None
+    first = sinks.replace_table(spark.range(3), path)
+    with ThreadPoolExecutor(4) as pool:
+        later = list(pool.map(lambda n: sinks.replace_table(spark.range(n), path).count(), [5, 6, 7, 8]))
+    assert first.count() == 3 and later == [5, 6, 7, 8]
+    assert sinks.stored_table(spark, path).count() in later
+
+
 def test_holdout_split_is_exact_and_repeatable(spark):
     df = spark.createDataFrame([(f"id{i}",) for i in range(1003)], "patient_id string")
     a = labels.holdout_split(df, seed=42)
@@ -121,6 +138,6 @@ def test_jsonl_round_trip_keeps_nulls_and_text(spark, tmp_path):
 def test_alerts_csv_round_trip(spark, data_root, store):
     folder = str(data_root / "sf0.001")
     back = jobs.alerts_export(spark, folder, store=store)
-    stored = spark.read.parquet(f"{store}/patient_alerts")
+    stored = sinks.stored_table(spark, f"{store}/patient_alerts")
     assert sorted(back.collect()) == sorted(stored.collect())
     assert back.select(F.countDistinct("ts")).first()[0] == 1
