@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelens import jobs
-from carelens.operators import generation
+from carelens.operators import generation, models
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +104,9 @@ def test_assessment_keeps_one_row_per_neighbour_of_a_patient_stored_twice(spark,
     assert jobs.generated_assessment(spark, str(tmp_path), store=str(tmp_path / "store")).count() == 10
 
 
-def test_whole_runs_report_every_step(spark, small, store):
+def test_whole_runs_report_every_step(spark, small, store, monkeypatch):
+    for preset in (models.HOLDOUT_PRESET, models.DEFAULT_PRESET, models.WAREHOUSE_PRESET):
+        monkeypatch.setitem(preset, "max_iter", 2)
     for run in (jobs.notebook_run, jobs.warehouse_script_run):
         steps = {r.name: r.output_rows for r in run(spark, small, store=store).collect()}
         assert all(steps.values()), steps
