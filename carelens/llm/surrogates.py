@@ -35,6 +35,26 @@ GIVEN_NAMES = {
 CLASSES = ["0123456789", "aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ",
            "аеиоуыэюя", "АЕИОУЭЮЯ", "бвгджзклмнпрстфхцчшщ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
 HEX_CLASSES = ["0123456789", "abcdef", "ABCDEF"]
+
+
+def _letters(first: str, last: str, *, upper: bool = False) -> str:
+    found = map(chr, range(ord(first), ord(last) + 1))
+    return "".join(c for c in found if c.isalpha() and c.isupper() == upper)
+
+
+# Characters outside those classes, by pattern, and what replaces them; later entries go first.
+OTHER_CLASSES = {
+    r"\p{L}": CLASSES[3], r"\p{Lu}": CLASSES[4], r"\p{N}": CLASSES[0],
+    r"\p{IsLatin}": _letters("à", "ž"), r"(?=\p{Lu})\p{IsLatin}": _letters("À", "Ž", upper=True),
+    r"\p{IsCyrillic}": "ёйіїє", r"(?=\p{Lu})\p{IsCyrillic}": "ЁЙІЇЄ",
+    r"\p{IsGreek}": _letters("α", "ω"), r"(?=\p{Lu})\p{IsGreek}": _letters("Α", "Ω", upper=True),
+    r"\p{IsArmenian}": _letters("ա", "ֆ"), r"(?=\p{Lu})\p{IsArmenian}": _letters("Ա", "Ֆ", upper=True),
+    r"\p{IsGeorgian}": _letters("ა", "ჰ"), r"\p{IsHebrew}": _letters("א", "ת"), r"\p{IsArabic}": _letters("ا", "غ"),
+    r"\p{IsDevanagari}": _letters("क", "ह"), r"\p{IsThai}": _letters("ก", "ฮ"), r"\p{IsHiragana}": _letters("あ", "ん"),
+    r"\p{IsKatakana}": _letters("ア", "ン"), r"\p{IsHangul}": _letters("가", "깋"), r"\p{IsHan}": _letters("一", "仿"),
+}
+# Draws that keep a value's length; later ones may be longer, so that no format runs out of surrogates.
+SAME_LENGTH_DRAWS = 5
 # What stays in front: country code, key prefix, a secret's name, a card's first digit, a title.
 _HEAD = rf"^(?:\+\d{{1,3}}|AKIA|{_SECRET_NAME}|\d(?=[\d -]{{12,}}$)|{_MALE}|{_FEMALE})"
 
@@ -48,8 +68,10 @@ def _one_of(choices: str | list[str], seed: Column, at: Column) -> Column:
 
 def _scrambled(text: Column, seed: Column, classes: list[str]) -> Column:
     def swap(char, at):
+        other = reduce(lambda rest, own: F.when(char.rlike(own[0]), _one_of(own[1], seed, at)).otherwise(rest),
+                       OTHER_CLASSES.items(), char)
         return reduce(lambda rest, own: F.when(F.instr(F.lit(own), char) > 0, _one_of(own, seed, at)).otherwise(rest),
-                      classes, char)
+                      classes, F.when(char < "\x80", char).otherwise(other))
 
     return F.when(text == "", "").otherwise(F.array_join(F.transform(F.split(text, ""), swap), ""))
 
@@ -63,22 +85,47 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(F.substring(number, F.lit(1), F.length(number) - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _longer(value: Column, head: Column, plain: Column, seed: Column, extra: Column) -> Column:
+    """A keyed token of the value's kind that gets longer with ``extra``, whatever characters the value has."""
+    token = F.substring(seed, F.lit(1), 18 + extra)
+    digits = F.translate(F.substring(seed, F.lit(1), 8 + extra), "abcdef", "012345")
+
+    def is_a(kind):
+        return value.rlike(f"^(?:{PATTERNS[kind]})$")
+
+    return (F.when(is_a("email"), F.concat(token, F.regexp_extract(plain, "@.*$", 0)))
+            # There are no longer IPv4 addresses: an IPv6 address of the range for documentation.
+            .when(is_a("address"), F.concat(F.lit("2001:db8"), F.regexp_replace(F.substring(seed, 1, 24), "(.{4})", ":$1")))
+            .when(is_a("phone"), F.concat(head, digits))
+            .when(is_a("card"), _with_check_digit(F.concat(head, F.lit("0000"), digits, F.lit("0"))))
+            .when(is_a("access_key"), F.concat(head, F.upper(token)))
+            .otherwise(F.concat(head, token)))
+
+
 def surrogate(value: Column, attempt: Column, key: str) -> Column:
-    """A replacement of the same kind, script, gender and format, fixed by the key, the value and the attempt."""
+    """A replacement of the same kind, script, gender and format, fixed by the key, the value and the attempt.
+
+    From attempt ``SAME_LENGTH_DRAWS`` on it gets longer with each attempt.
+    """
+    extra = F.greatest(attempt - (SAME_LENGTH_DRAWS - 1), F.lit(0))
     seed = F.sha2(F.concat_ws("\n", F.lit(key), attempt.cast("string"), value), 256)
     head = F.regexp_extract(value, _HEAD, 0)
     tail = F.when(value.contains("@"), F.regexp_extract(value, r"\.[A-Za-z]+$", 0)).otherwise("")
     body = F.substring(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail))
     plain = F.concat(head, _scrambled(body, seed, CLASSES), tail)
-    surname = _scrambled(F.regexp_extract(body, r"(\S+)$", 1), seed, CLASSES)
+    surname = F.regexp_extract(body, r"(\S+)$", 1)
+    surname = _scrambled(F.concat(surname, F.repeat(F.lower(surname), extra)), seed, CLASSES)
     gender, script = value.rlike("^" + _FEMALE), value.rlike(r"\p{IsCyrillic}+$")
     given = F.when(~gender & ~script, _one_of(GIVEN_NAMES["male", "latin"], seed, F.lit(-1)))
     given = given.when(gender & ~script, _one_of(GIVEN_NAMES["female", "latin"], seed, F.lit(-1)))
     given = given.when(~gender, _one_of(GIVEN_NAMES["male", "cyrillic"], seed, F.lit(-1)))
     given = given.otherwise(_one_of(GIVEN_NAMES["female", "cyrillic"], seed, F.lit(-1)))
+    listed = value.rlike(r"[\p{IsLatin}\p{IsCyrillic}]['-]*$")
+    given = F.when(listed, given).otherwise(_scrambled(F.regexp_extract(body, r"^\S+", 0), seed, CLASSES))
     octets = [(F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1).cast("string") for i in range(4)]
     return (F.when(value.rlike(f"^(?:{PATTERNS['person']})$"),
                    F.concat(head, F.when(body.contains(" "), F.concat(given, F.lit(" "))).otherwise(""), surname))
+            .when(extra > 0, _longer(value, head, plain, seed, extra))
             .when(value.rlike(f"^{PATTERNS['address']}$"), F.concat_ws(".", *octets))
             .when(value.rlike(f"^{PATTERNS['card']}$"), _with_check_digit(plain))
             .when(body.rlike("^[0-9A-Fa-f]{16,}$"), F.concat(head, _scrambled(body, seed, HEX_CLASSES)))
@@ -88,13 +135,12 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """Return ``value, surrogate`` with a different surrogate for each value, none of which is itself a value.
 
-    A candidate that collides is drawn again; the smallest value keeps it.
+    A candidate that collides is drawn again; the smallest value keeps it. Later
+    draws get longer, so every value finds a surrogate however many share its format.
     """
     open_ = values = materialize(values.select("value").where("value is not null").distinct())
     settled, attempt = None, 0
     while attempt == 0 or not open_.isEmpty():
-        if attempt > 100:
-            raise RuntimeError("some formats have fewer surrogates than values")
         named = open_.select("value", surrogate(F.col("value"), F.lit(attempt), key).alias("surrogate"))
         named = named.join(values.select(F.col("value").alias("surrogate")), "surrogate", "left_anti")
         if settled is not None:
