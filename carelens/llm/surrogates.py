@@ -13,9 +13,19 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?"
 _MALE = r"(?:Mr|Herr|Señor|Monsieur|Г-н)\.? "
 _FEMALE = r"(?:Mrs|Ms|Miss|Frau|Señora|Madame|Г-жа)\.? "
+# Without a country code: grouped with an area code in front, or led by a single 0. Dates have neither form.
+_NATIONAL = "|".join([
+    r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]?\d{4}",
+    r"\(0[1-9]\d{0,3}\) ?\d{2,8}(?:[ -]\d{2,4}){0,3}",
+    r"0[1-9]\d{0,3}[ /-]\d{5,8}",
+    r"0[1-9]\d{1,3}[ /-]\d{2,4}(?:[ -]\d{2,4}){1,3}",
+    r"0[1-9](?:[ .-]\d\d){4}",
+    r"(?<!ISBN(?:-10)?[: ]{0,2})0[1-9]\d{8,9}",
+])
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\w)",
+    "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\w)"
+             rf"|(?<![\w+$€£])(?<!\d[.,:/-])(?:{_NATIONAL})(?![.,:/-]?\d|\w)",
     "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\w)",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
     "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
@@ -55,8 +65,8 @@ OTHER_CLASSES = {
 }
 # Draws that keep a value's length; later ones may be longer, so that no format runs out of surrogates.
 SAME_LENGTH_DRAWS = 5
-# What stays in front: country code, key prefix, a secret's name, a card's first digit, a title.
-_HEAD = rf"^(?:\+\d{{1,3}}|AKIA|{_SECRET_NAME}|\d(?=[\d -]{{12,}}$)|{_MALE}|{_FEMALE})"
+# What stays in front: country code, key prefix, a secret's name, a card's first digit, a phone number's first 0, a title.
+_HEAD = rf"^(?:\+\d{{1,3}}|AKIA|{_SECRET_NAME}|\d(?=[\d -]{{12,}}$)|\(?0(?=[\d ()/.-]+$)|{_MALE}|{_FEMALE})"
 
 
 def _one_of(choices: str | list[str], seed: Column, at: Column) -> Column:
