@@ -2,71 +2,99 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.hash_counts import SLICE, slot_counts
-from carelens.llm.words import Memo, broadcast_if_small, hash_runs, map_rows
+from carelens.llm.words import Memo, broadcast_if_small, hash_runs, map_batches, map_rows
+from carelens.sources.sinks import materialize
 
-WORD_SLOTS = 1 << 20
-PAIR_SLOTS = 1 << 22
 UNKNOWN, START = 0, 1
+# A word seen less often shares one entry with all such words.
+LEAST = 3
+# Bits of the filter for keys that may need a join; when it fills up, more keys are joined in vain.
+FILTER_BITS = 1 << 27
 _HASHES = Memo(xxhash.xxh64_digest)
 
 
-def word_slots(text: str | None) -> np.ndarray:
-    """A slot from 2 upwards for each lower-cased word."""
+def word_keys(text: str | None) -> np.ndarray:
+    """A start mark, then the 64-bit hash of each lower-cased word."""
     words = text.lower().encode("utf-8", "surrogatepass").split() if text else []
-    return (np.frombuffer(_HASHES.joined(words), np.uint64) % np.uint64(WORD_SLOTS - 2)).astype(np.int64) + 2
+    return np.concatenate([[START], np.frombuffer(_HASHES.joined(words), np.int64)])
 
 
-def _gather(counts: DataFrame, size: int) -> np.ndarray:
-    """The merged counts of a fixed number of slots as one array."""
-    out = np.zeros(size, np.float32)
-    for row in counts.collect():
-        out[row["slice"] * SLICE + np.frombuffer(row["at"], np.uint16).astype(np.int64)] = np.frombuffer(row["n"], np.int64)
-    return out
+def pair_keys(ids: np.ndarray) -> np.ndarray:
+    return hash_runs(ids.view(np.uint64) + np.uint64(1), 2).view(np.int64)
+
+
+@dataclass
+class Counts:
+    """Background and target counts (two rows) of sorted keys."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, table: np.ndarray) -> Counts:
+        """From rows of key, background count and target count."""
+        table = table[np.argsort(table[:, 0])]
+        return cls(table[:, 0].copy(), table[:, 1:].T.copy())
+
+    def find(self, keys: np.ndarray, rest: list[int] | None = None) -> np.ndarray:
+        """Counts of ``keys``, 0 where absent; ``rest`` lists key, background and target count of further keys."""
+        if not len(self.keys):
+            found = np.zeros((2, len(keys)), np.int64)
+        else:
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            found = self.counts[:, at] * (self.keys[at] == keys)
+        return found + Counts.of(np.array(rest, np.int64).reshape(-1, 3)).find(keys) if rest else found
 
 
 @dataclass
 class ModelPair:
-    """Word and word-pair counts, row 0 of the background and row 1 of the target, over one vocabulary."""
+    """A background and a target model over one vocabulary.
 
-    words: np.ndarray
-    pairs: np.ndarray
-    known: np.ndarray
-    weight: float = 20.0
+    Holds the counts of the most frequent words and pairs; those of a document's other ones come with it.
+    """
 
-    def __post_init__(self):
-        self.totals = None if self.words is None else self.words.sum(axis=1, dtype=np.float64)
-        self.entries = int(self.known.sum()) + 2
+    words: Counts
+    totals: np.ndarray
+    entries: int
+    pairs: Counts | None = None
+    weight: float = 20.0
 
-    def tokens(self, text: str | None) -> np.ndarray:
-        """Vocabulary entries of the text, after a start mark; rare words share one entry."""
-        slots = word_slots(text)
-        return np.concatenate([[START], np.where(self.known[slots], slots, UNKNOWN)])
+    def tokens(self, text: str | None, rest: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
+        """Vocabulary entries of the text, after a start mark, and their counts; rare words share one entry."""
+        keys, at = np.unique(word_keys(text), return_inverse=True)
+        counts = self.words.find(keys, rest)
+        known = counts[0] > 0
+        counts = np.where(known, counts, self.words.find(np.array([UNKNOWN])))
+        return np.where(known, keys, UNKNOWN)[at], counts[:, at]
 
-    def losses(self, text: str | None, in_target: bool) -> tuple[int, float, float]:
+    def losses(self, text: str | None, in_target: bool, rest_words: list[int] | None,
+               rest_pairs: list[int] | None) -> tuple[int, float, float]:
         """Words, and the mean target and background loss of a word in nats.
 
         The text's own counts are taken out first, so that no model has seen what it scores.
         """
-        ids = self.tokens(text)
+        ids, all_words = self.tokens(text, rest_words)
         count = len(ids) - 1
         if not count:
             return 0, 0.0, 0.0
-        pairs = pair_slots(ids)
+        pairs, pair_at, own_pairs = np.unique(pair_keys(ids), return_inverse=True, return_counts=True)
+        all_pairs = self.pairs.find(pairs, rest_pairs)[:, pair_at]
         _, word_at, own_words = np.unique(ids, return_inverse=True, return_counts=True)
-        _, pair_at, own_pairs = np.unique(pairs, return_inverse=True, return_counts=True)
         own_words, own_pairs = own_words[word_at], own_pairs[pair_at]
         loss = []
         for model, seen in ((1, in_target), (0, True)):
-            words = np.maximum(self.words[model][ids] - seen * own_words, 0)
-            both = np.maximum(self.pairs[model][pairs] - seen * own_pairs, 0)
+            words = np.maximum(all_words[model] - seen * own_words, 0)
+            # A pair without a count occurs only here.
+            both = np.maximum(all_pairs[model] - seen * own_pairs, 0)
             total = max(self.totals[model] - seen * len(ids), 0)
             alone = (words[1:] + 1) / (total + self.entries)
             chance = (both + self.weight * alone) / (np.maximum(words[:-1], both) + self.weight)
@@ -74,57 +102,121 @@ class ModelPair:
         return count, *loss
 
 
-def pair_slots(ids: np.ndarray) -> np.ndarray:
-    return (hash_runs(ids.astype(np.uint64) + np.uint64(1), 2) % np.uint64(PAIR_SLOTS)).astype(np.int64)
+def _long_batches(names: list[str], columns: list[np.ndarray], size: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(columns[0]), size):
+        yield pa.RecordBatch.from_arrays([pa.array(c[start:start + size], pa.int64()) for c in columns], names)
 
 
-def learn_models(rows: DataFrame, least: int = 3) -> ModelPair:
-    """Count all of ``text, in_target``: every row for the background, marked rows for the target too.
+def _totals(rows: DataFrame, keys_of: Callable[..., np.ndarray], least: int = 1, buffer: int = 1 << 21) -> DataFrame:
+    """Stored ``key, n, good``: how often each key met ``least`` times occurs in all rows and in those of the target.
 
-    The vocabulary is every word slot that the whole corpus fills ``least`` times or more.
+    ``keys_of`` gets all columns but the first, ``in_target``. Tasks add up their keys before they send them.
     """
-    def twice(slots, in_target, size):
-        return np.concatenate([slots, slots + size]) if in_target else slots
-
-    rows = rows.select("text", "in_target")
-    words = _gather(slot_counts(rows, lambda text, good: twice(word_slots(text), good, WORD_SLOTS)), 2 * WORD_SLOTS)
-    words = words.reshape(2, WORD_SLOTS)
-    known = words[0] >= least
-    shared = rows.sparkSession.sparkContext.broadcast(ModelPair(None, None, known))
-
-    def pairs_of(text, good):
-        return twice(pair_slots(shared.value.tokens(text)), good, PAIR_SLOTS)
-
-    pairs = _gather(slot_counts(rows, pairs_of), 2 * PAIR_SLOTS).reshape(2, PAIR_SLOTS)
-    texts = {bool(r["in_target"]): r["n"] for r in rows.groupBy("in_target").agg(F.count("*").alias("n")).collect()}
-    words[:, UNKNOWN] = np.where(known, 0, words).sum(axis=1)
-    words = np.where(known, words, 0) + np.where(np.arange(WORD_SLOTS) == UNKNOWN, words, 0)
-    words[:, START] = sum(texts.values()), texts.get(True, 0)
-    return ModelPair(words.astype(np.float32), pairs, known)
+    def merged(held):
+        keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+        good = np.repeat([g for _, g in held], [len(k) for k, _ in held])
+        return _long_batches(["key", "n", "good"], [keys, np.bincount(at), np.bincount(at, weights=good).astype(np.int64)])
+
+    def run(batches):
+        held, size = [], 0
+        for batch in batches:
+            for good, *values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.append((keys_of(*values), good))
+                size += len(held[-1][0])
+                if size >= buffer:
+                    yield from merged(held)
+                    held, size = [], 0
+        if size:
+            yield from merged(held)
+
+    found = map_batches(rows, run, "key long, n long, good long")
+    found = found.groupBy("key").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    return materialize(found.where(F.col("n") >= least))
+
+
+def _frequent(table: DataFrame, most: int) -> tuple[np.ndarray, DataFrame | None]:
+    """The at most ``most`` most frequent keys as an array, and a table of the others, if any."""
+    sizes = sorted(map(tuple, table.groupBy("n").agg(F.count("*")).collect()), reverse=True)
+    held = np.cumsum([size for _, size in sizes])
+    fits = int((held <= most).sum())
+    limit = sizes[fits - 1][0] if fits else (sizes[0][0] + 1 if sizes else 0)
+    top = table.where(F.col("n") >= limit).select("key", "n", "good").toArrow()
+    top = np.stack([c.to_numpy() for c in top.columns], axis=1).astype(np.int64).reshape(-1, 3)
+    return top, table.where(F.col("n") < limit) if fits < len(sizes) else None
+
+
+def _with_rest(rows: DataFrame, name: str, rest: DataFrame | None, columns: list[str],
+               keys_of: Callable[..., np.ndarray]) -> DataFrame:
+    """Add to each row, as ``name``, the counts from ``rest`` for the keys that ``keys_of(*columns)`` names."""
+    if rest is None:
+        return rows.withColumn(name, F.lit(None).cast("array<long>"))
+    at = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for bucket, part in rest.groupBy(F.bitmap_bucket_number(at)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at))).collect():
+        bits[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                held = []
+                for row, *values in zip(*(c.to_pylist() for c in batch.slice(start, 256).columns), strict=True):
+                    keys = keys_of(*values)
+                    at = keys & (FILTER_BITS - 1)
+                    keys = np.unique(keys[(shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0])
+                    held.append((np.full(len(keys), row), keys))
+                yield from _long_batches(["row", "key"], [np.concatenate(c) for c in zip(*held, strict=True)])
+
+    # No key of ``rest`` is frequent, so none crowds a task.
+    found = map_batches(rows.select("row", *columns), run, "row long, key long").join(rest, "key")
+    found = materialize(found.groupBy("row").agg(F.flatten(F.collect_set(F.array("key", "n", "good"))).alias(name)))
+    return rows.join(found, "row", "left")
 
 
 def score_by_models(docs: DataFrame, target_ids: DataFrame, *, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", most: int = 1_000_000) -> DataFrame:
     """Cross-entropy difference of every document between a target and a background model.
 
     ``target_ids`` names the documents that the target model learns from; the
     background model learns from all. Both are word-pair models with the same
-    vocabulary and smoothing, counted over the whole corpus into tables of fixed size.
+    vocabulary and smoothing, counted over the whole corpus. Every word and pair has
+    a count of its own: tasks share those of the ``most`` most frequent ones, and
+    the others are joined to the documents that hold them.
 
     Returns ``id_col, n_words, target_loss, background_loss, score`` for every
     row. ``score`` is the mean of the per-word loss differences: the lower, the
     closer the text is to the target. Texts that are null or without words score 0.
     """
     kind = docs.schema[id_col].dataType.simpleString()
+    share = docs.sparkSession.sparkContext.broadcast
     good = target_ids.select(F.col(id_col).alias("good")).where("good is not null").distinct()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = docs.join(broadcast_if_small(good), F.col("id") == F.col("good"), "left").select(
-        "id", "text", F.col("good").isNotNull().alias("in_target"))
-    shared = docs.sparkSession.sparkContext.broadcast(learn_models(rows))
-
-    def score(doc, text, in_target):
-        count, target, background = shared.value.losses(text, in_target)
+        "id", "text", F.col("good").isNotNull().alias("in_target"), F.xxhash64("id", "text").alias("row"))
+
+    table = _totals(rows.select("in_target", "text"), word_keys)
+    known = (F.col("n") >= LEAST) & (F.col("key") != START)
+    rare = ~known & (F.col("key") != START)
+    sums = table.agg(*(F.coalesce(F.sum(F.when(which, F.col(c))), F.lit(0)) for which in (F.lit(True), rare, F.col("key") == START)
+                       for c in ("n", "good")), F.count(F.when(known, 1))).first()
+    top, rest = _frequent(table.where(known), most)
+    words = Counts.of(np.vstack([top, [UNKNOWN, *sums[2:4]], [START, *sums[4:6]]]).astype(np.int64))
+    model = ModelPair(words, np.array(sums[:2], np.float64), sums[6] + 2)
+    shared = share(model)
+
+    def pairs_of(text, rest_words):
+        return pair_keys(shared.value.tokens(text, rest_words)[0])
+
+    rows = _with_rest(rows, "rest_words", rest, ["text"], word_keys)
+    # A pair that occurs once needs no count: without its own text it has none.
+    top, rest = _frequent(_totals(rows.select("in_target", "text", "rest_words"), pairs_of, 2), most)
+    full = share(replace(model, pairs=Counts.of(top)))
+
+    rows = _with_rest(rows, "rest_pairs", rest, ["text", "rest_words"], pairs_of)
+
+    def score(doc, text, in_target, rest_words, rest_pairs):
+        count, target, background = full.value.losses(text, in_target, rest_words, rest_pairs)
         return doc, count, target, background, target - background
 
-    return map_rows(rows, ["id", "text", "in_target"],
+    return map_rows(rows, ["id", "text", "in_target", "rest_words", "rest_pairs"],
                     f"`{id_col}` {kind}, n_words long, target_loss double, background_loss double, score double", score)

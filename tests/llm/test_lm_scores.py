@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
-from carelens.llm.lm_scores import score_by_models
+from pyspark.sql import functions as F
+
+from carelens.llm.lm_scores import _totals, score_by_models, word_keys
 
 
 def made_up(rnd, style):
@@ -33,3 +37,38 @@ def test_odd_rows(spark, odd_texts):
     assert len(got) == len(rows)
     assert all(r.score == 0 for r in got if r.doc_id in (0, 1, 2))
     assert score_by_models(docs.limit(0), docs.limit(0)).count() == 0
+
+
+def exact_scores(texts, target, weight=20):
+    """The same models from plain dictionaries."""
+    seen = Counter(w for t in texts for w in t.split())
+    lines = [["<s>", *(w if seen[w] >= 3 else "?" for w in t.split())] for t in texts]
+    entries = sum(n >= 3 for n in seen.values()) + 2
+    out = []
+    for at, line in enumerate(lines):
+        loss = []
+        for part in (target, range(len(lines))):
+            others = [lines[i] for i in part if i != at]
+            words = Counter(w for t in others for w in t)
+            pairs = Counter(p for t in others for p in zip(t, t[1:], strict=False))
+            total = sum(words.values())
+            loss.append(sum(-math.log((pairs[a, b] + weight * (words[b] + 1) / (total + entries)) / (words[a] + weight))
+                            for a, b in zip(line, line[1:], strict=False)) / (len(line) - 1))
+        out.append(loss[0] - loss[1])
+    return out
+
+
+def test_every_word_and_pair_has_its_own_count(spark):
+    rnd = random.Random(5)
+    texts = [" ".join(f"w{int(rnd.paretovariate(0.5)) % 3000}" for _ in range(40)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    want = exact_scores(texts, range(20))
+    for most in (0, 20, 1_000_000):
+        got = {r.doc_id: r.score for r in score_by_models(docs, docs.where("doc_id < 20"), most=most).collect()}
+        assert all(abs(got[i] - x) < 1e-9 for i, x in enumerate(want)), most
+
+
+def test_many_words_do_not_share_counts(spark):
+    many = spark.range(200).select(F.lit(False).alias("in_target"), F.concat_ws(" ", F.transform(
+        F.sequence(F.col("id") * 10_000, F.col("id") * 10_000 + 9_999), lambda i: i.cast("string"))).alias("text"))
+    assert _totals(many, word_keys).where("n = 1").count() == 2_000_000
