@@ -14,6 +14,8 @@ from carelens.sources.sinks import materialize
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
+# Text lengths in characters from which a language has a limit of its own: short texts lie farther from every centroid.
+LENGTHS = [15, 30, 60, 125, 250, 500, 1000, 2000, 4000]
 # Digits, punctuation and control characters read as a space.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -28,7 +30,7 @@ def ngram_counts(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, term weights and the lowest similarity each language accepts."""
+    """Centroids with their languages, term weights and the lowest similarity accepted for each of ``LENGTHS``."""
 
     languages: list[str]
     weights: np.ndarray
@@ -45,11 +47,28 @@ class LanguageModel:
             return UNKNOWN, 0.0, True
         near = self.centroids @ self.vector(text)
         best = int(near.argmax())
-        # A short text has few n-grams and so lies far from every centroid, whatever its language.
-        floor = self.floors[best] * min(1, len(text) / 1000)
+        band = int(np.searchsorted(LENGTHS, len(text), side="right"))
+        floor = self.floors[best, band - 1] if band else 0
         return self.languages[best], float(np.clip(near[best], 0, 1)), bool(near[best] < floor)
 
 
+def _own_similarities(model: LanguageModel, lang: str, text: str) -> list[tuple[int, float]]:
+    """For each of ``LENGTHS`` that the text reaches: how near its start of that length, and all of it, are to ``lang``."""
+    own = model.centroids[[name == lang for name in model.languages]]
+    whole = float((own @ model.vector(text)).max())
+    return [(band, near) for band, length in enumerate(LENGTHS) if length <= len(text)
+            for near in (float((own @ model.vector(text[:length])).max()), whole)]
+
+
+def _floors(similarities: dict[int, list[float]], least: int = 20) -> list[float]:
+    """Half the similarity of the least typical hundredth at each length; with too few texts, that of the length before."""
+    floors = [0.0]
+    for band in range(len(LENGTHS)):
+        near = similarities.get(band, [])
+        floors.append(float(np.quantile(near, 0.01)) / 2 if len(near) >= least else floors[-1])
+    return floors[1:]
+
+
 def _cluster(vectors: np.ndarray, count: int, rounds: int = 20) -> np.ndarray:
     """Spherical k-means, started from vectors far from those already chosen."""
     centres = vectors.mean(axis=0, keepdims=True)
@@ -87,26 +106,28 @@ def learn_languages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
              .groupBy("at").agg(F.sum("docs").alias("docs")).collect()}
     held = np.array([found.get(i, 0) for i in range(DIMENSIONS)])
     weights = np.log((1 + found.get(-1, 0)) / (1 + held)) + 0.1
-    model = LanguageModel([], weights, np.zeros((0, DIMENSIONS), np.float32), np.zeros(0))
+    model = LanguageModel([], weights, np.zeros((0, DIMENSIONS), np.float32), np.zeros((0, len(LENGTHS))))
 
     chosen = materialize(labelled_sample(rows.where("id is not null and lang is not null").select("id", "lang"),
                                          "lang", per_language))
-    vectors = map_rows(rows.select("id", "text").join(broadcast_if_small(chosen), "id"), ["lang", "text"],
-                       "lang string, vector binary", lambda lang, text: (lang, model.vector(text).tobytes()))
+    texts = materialize(rows.select("id", "text").join(broadcast_if_small(chosen), "id").select("lang", "text"))
+    vectors = map_rows(texts, ["lang", "text"], "lang string, vector binary",
+                       lambda lang, text: (lang, model.vector(text).tobytes()))
     sample: dict[str, list[np.ndarray]] = {}
     for lang, vector in vectors.collect():
         sample.setdefault(lang, []).append(np.frombuffer(vector, np.float32))
-    centroids, floors = [], []
-    for lang, own in sorted(sample.items()):
-        own = np.array(own)
-        centres = _cluster(own, clusters)
-        near = (own @ centres.T).max(axis=1)
-        model.languages += [lang] * len(centres)
-        centroids.append(centres)
-        # Half the similarity of the least typical hundredth: real prose of any length stays above it.
-        floors += [float(np.quantile(near, 0.01)) / 2] * len(centres)
-    if centroids:
-        model.centroids, model.floors = np.vstack(centroids), np.array(floors)
+    if not sample:
+        return model
+    centroids = {lang: _cluster(np.array(own), clusters) for lang, own in sorted(sample.items())}
+    model.languages = [lang for lang, centres in centroids.items() for _ in centres]
+    model.centroids = np.vstack(list(centroids.values()))
+    near: dict[str, dict[int, list[float]]] = {lang: {} for lang in centroids}
+    for lang, found in map_rows(texts, ["lang", "text"], "lang string, found array<struct<band: int, near: double>>",
+                                lambda lang, text: (lang, _own_similarities(model, lang, text))).collect():
+        for band, value in found:
+            near[lang].setdefault(band, []).append(value)
+    floors = {lang: _floors(values) for lang, values in near.items()}
+    model.floors = np.array([floors[lang] for lang in model.languages])
     return model
 
 
