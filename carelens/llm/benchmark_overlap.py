@@ -56,12 +56,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_
     A window is ``width`` consecutive words of an item, or all of a shorter
     item. Winnowed marks find where to look, which misses no shared window;
     windows around those places are then compared themselves. ``n_hit`` counts the words
-    inside such windows, ``items`` lists the items as sorted strings. Rows are
-    told apart by id and text, so repeated and missing ids do no harm.
+    inside such windows, ``items`` lists the items as sorted strings; items without
+    an id count as well, but are not listed. Rows are told apart by id and text, so
+    repeated and missing ids do no harm.
     """
     items = _with_hashes(benchmark.select(F.col(item_col).cast("string").alias("item"),
                                           F.col(item_text_col).alias("text")), "text").where("size(h) > 0")
-    items = materialize(items.where("item is not null"))
+    items = materialize(items)
     texts = _with_hashes(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                                      F.col(text_col).alias("text")), "text")
     long = items.where(F.size("h") >= width)

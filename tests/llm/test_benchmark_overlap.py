@@ -19,13 +19,13 @@ def brute_force(docs, items, width=10):
         own = words(text)
         n = min(width, len(own))
         for i in range(len(own) - n + 1 if own else 0):
-            windows.setdefault(tuple(own[i:i + n]), set()).add(str(item))
+            windows.setdefault(tuple(own[i:i + n]), set()).update([] if item is None else [str(item)])
     out = []
     for doc, text in docs:
         own, hit, found = words(text), set(), set()
         for n in {len(w) for w in windows}:
             for i in range(len(own) - n + 1):
-                if items_here := windows.get(tuple(own[i:i + n])):
+                if (items_here := windows.get(tuple(own[i:i + n]))) is not None:
                     hit.update(range(i, i + n))
                     found |= items_here
         out.append((doc, len(own), len(hit), sorted(found), bool(hit)))
@@ -46,10 +46,13 @@ def test_equals_brute_force(spark, odd_texts):
             parts += [say(rnd.randrange(25)), " - ".join(own[start:start + rnd.randrange(8, 40)]).upper()]
         docs.append((100 + i, " ".join(parts)))
     docs.append((999, "La, " * 40))
+    items.append((None, "an item without an id " * 3))
+    docs.append((998, "Here: " + items[-1][1]))
     frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, n_hit int").repartition(4)
     bench = spark.createDataFrame(items, "item_id long, text string")
     got = [tuple(r) for r in mark_benchmark_overlap(frame, bench).collect()]
-    want = brute_force(docs, [i for i in items if i[0] is not None])
+    want = brute_force(docs, items)
+    assert (998, 16, 15, [], True) in want
     assert sorted(got, key=str) == sorted(want, key=str)
     kept = drop_benchmark_overlap(frame, bench)
     assert kept.columns == frame.columns
