@@ -110,7 +110,7 @@ def learn_languages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     chosen = materialize(labelled_sample(rows.where("id is not null and lang is not null").select("id", "lang"),
                                          "lang", per_language))
-    texts = materialize(rows.select("id", "text").join(broadcast_if_small(chosen), "id").select("lang", "text"))
+    texts = materialize(rows.join(broadcast_if_small(chosen), ["id", "lang"]).select("lang", "text"))
     vectors = map_rows(texts, ["lang", "text"], "lang string, vector binary",
                        lambda lang, text: (lang, model.vector(text).tobytes()))
     sample: dict[str, list[np.ndarray]] = {}

@@ -18,22 +18,47 @@ from carelens.sources.sinks import checkpoint_root, materialize
 from carelens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop the rows with these ids; rows without an id stay."""
-    return docs.join(broadcast_if_small(materialize(ids.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells rows apart by id and text: ids may repeat or be missing."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows with these keys."""
+    return docs.join(broadcast_if_small(materialize(keys.select("row_key").distinct())), "row_key", "left_anti").select(docs.columns)
+
+
+def _one_of_each_key(docs: DataFrame) -> DataFrame:
+    repeated = materialize(docs.groupBy("row_key").count().where("count > 1").select("row_key"))
+    if repeated.isEmpty():
+        return docs
+    repeated = broadcast_if_small(repeated)
+    copies = docs.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return docs.join(repeated, "row_key", "left_anti").unionByName(copies)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled documents teach; null and letterless texts go."""
-    found = identify_languages(docs, learn_languages(docs))
+    model, docs = learn_languages(docs), _keyed(docs)
+    found = identify_languages(docs, model, id_col="row_key")
     letters = F.col("text").rlike(r"\p{L}")
-    return _without(docs.where(letters), found.where("rejected and lang_pred != 'und'"))
+    return _without(docs.where(letters), found.where("rejected and lang_pred != 'und'")).drop("row_key")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 0.8 of its five-word shingles."""
-    groups = near_document_groups(docs, width=5, percent=80, head_percent=25)
-    return _without(docs, groups.where("component_id != doc_id"))
+    """Keep the document with the smallest id of each group that shares 0.8 of its five-word shingles.
+
+    Copies that share an id, or have none, count as documents of their own.
+    """
+    docs = _keyed(docs)
+    groups = near_document_groups(docs, id_col="row_key", width=5, percent=80, head_percent=25)
+    linked = materialize(groups.where("component_id != row_key").select("row_key", "component_id").distinct())
+    members = linked.union(linked.select("component_id", "component_id").distinct())
+    members = materialize(members.join(docs.select("row_key", "doc_id").distinct(), "row_key"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = members.groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
+    gone = members.join(broadcast_if_small(materialize(kept.select("row_key"))), "row_key", "left_anti")
+    return _one_of_each_key(_without(docs, gone)).drop("row_key")
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
