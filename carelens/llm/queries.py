@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from carelens.llm.benchmark_overlap import mark_benchmark_overlap
 from carelens.llm.chat_format import ChatTemplate, format_chats, formatted_text, learnt_text, read_turns
+from carelens.llm.filter_audit import audit_filters
 from carelens.llm.language_id import identify_languages, learn_languages
+from carelens.llm.lexical_search import search_documents
 from carelens.llm.lm_scores import score_by_models
 from carelens.llm.near_documents import near_document_groups
 from carelens.llm.near_vectors import near_vector_groups
 from carelens.llm.passages import remove_repeated_passages
 from carelens.llm.pieces import decode_texts, default_model, encode_texts
+from carelens.llm.quality import learn_quality, score_quality
 from carelens.llm.surrogates import replace_personal_data
 from carelens.llm.toxicity import learn_toxicity, score_toxicity
 from carelens.sources.tables import read_table
@@ -96,3 +99,23 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = learn_toxicity(docs.where(known), read_table(spark, source_dir, "labels").where(known), languages)
     return score_toxicity(docs, model, languages).select(
         "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of three of four folds."""
+    docs = read_table(spark, source_dir, "documents")
+    known = _fold("doc_id", 4) != 2
+    model = learn_quality(docs.where(known), read_table(spark, source_dir, "labels").where(known), metadata=("n_chars",))
+    return score_quality(docs, model).select(
+        "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score", "predicted")
+
+
+def filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five filters remove from each source, in each of their 120 orders."""
+    return audit_filters(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item by the words they share."""
+    return search_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")).select(
+        "item_id", "rank", F.col("doc_id").cast("long").alias("doc_id"), "score")
