@@ -87,9 +87,12 @@ def replace_table(df: DataFrame, path: str, *, name: str | None = None) -> DataF
     return out
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite headed CSV shards at ``path``; nulls become empty fields."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+def csv_sink(df: DataFrame, path: str, *, rows_per_file: int = 1_000_000) -> None:
+    """Overwrite headed CSV shards at ``path``; nulls become empty fields, empty texts quoted empty ones.
+
+    A file with line breaks inside fields is read by one task, so no file gets more than ``rows_per_file`` rows.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"').option("maxRecordsPerFile", rows_per_file)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 

@@ -1,25 +1,33 @@
 """Reading the raw record tables and the uploaded warehouse tables.
 
-Tables are looked up by name inside a source folder. Parquet is the native
-format; CSV exports of the record system are read as text with an explicit
-file-order column, because "first" in this domain means first in the export.
+Tables are looked up by name inside a source folder; a table is one file or
+folder, or several that were delivered one after another. Parquet is the
+native format. CSV exports of the record system carry their line order in a
+``seq`` column, or get one from the files, because "first" in this domain
+means first in the export.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_TABLES = ("patients", "encounters", "observations", "conditions")
 WAREHOUSE_TABLES = ("patient_embeddings", "patient_features")
 
-# Declared schemas of the record-system exports and the uploaded vector table, used
-# wherever a table is opened as a stream (streams never infer a schema).
+# Declared schemas of the record-system exports and the uploaded vector table, used for
+# CSV files, which hold only text, and for streams, which never infer a schema.
+PATIENTS_SCHEMA = T.StructType([
+    T.StructField("Id", T.StringType()), T.StructField("BIRTHDATE", T.DateType()),
+    T.StructField("DEATHDATE", T.DateType()), T.StructField("HEALTHCARE_EXPENSES", T.DoubleType()),
+    T.StructField("HEALTHCARE_COVERAGE", T.DoubleType()),
+])
 ENCOUNTERS_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("Id", T.StringType()),
     T.StructField("START", T.TimestampType()), T.StructField("STOP", T.TimestampType()),
@@ -46,6 +54,8 @@ UPLOADED_EMBEDDINGS_SCHEMA = T.StructType([
     T.StructField("patient_id", T.StringType()), T.StructField("note", T.StringType()),
     T.StructField("icu_admit", T.IntegerType()), T.StructField("embedding", T.ArrayType(T.FloatType())),
 ])
+RECORD_SCHEMAS = {"patients": PATIENTS_SCHEMA, "encounters": ENCOUNTERS_SCHEMA,
+                  "observations": OBSERVATIONS_SCHEMA, "conditions": CONDITIONS_SCHEMA}
 STREAM_SCHEMAS = {"encounters": ENCOUNTERS_SCHEMA, "observations": OBSERVATIONS_SCHEMA,
                   "conditions": CONDITIONS_SCHEMA, "patient_embeddings": UPLOADED_EMBEDDINGS_SCHEMA}
 
@@ -57,8 +67,9 @@ EMBEDDINGS_SCHEMA = T.StructType([
 ])
 
 
-def table_path(source_dir: str, name: str) -> str:
-    return os.path.join(source_dir, f"{name}.parquet")
+def table_path(source_dir: str, name: str, ext: str = "parquet") -> str:
+    """Every part of a table: ``<name>.<ext>`` and later deliveries ``<name>-<anything>.<ext>``."""
+    return os.path.join(source_dir, f"{name}{{,-*}}.{ext}")
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -66,35 +77,50 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def csv_scan(spark: SparkSession, path: str, *, order_col: str = "seq",
-             multiline: bool = False) -> DataFrame:
-    """Read a headed CSV export as strings and number its lines in file order.
+def _line_order() -> Column:
+    """Where a line stands in its export: file, place of the split in it, row of the split.
 
-    ``order_col`` is an orderable struct of (file path, split offset, row id):
-    it is taken straight from the scan, before any shuffle, so later
-    "first N" steps see the export's line order without a global sort.
-    ``multiline`` allows quoted newlines, at the cost of file splitting.
+    Numbers in file names count as numbers, so that part 10 follows part 9, and the file without one comes first.
+    """
+    path = F.regexp_replace(F.col("_metadata.file_path"), r"\.csv(?=/|$)", " ")
+    parts = F.regexp_extract_all(path, F.lit("[0-9]+|[^0-9]+"), F.lit(0))
+    name = F.array_join(F.transform(parts, lambda p: F.when(p.rlike("^[0-9]"), F.lpad(p, 40, "0")).otherwise(p)), "")
+    return F.struct(name.alias("file"), F.col("_metadata.file_block_start").alias("offset"),
+                    F.monotonically_increasing_id().alias("row"))
+
+
+def csv_scan(spark: SparkSession, path: str, *, schema: T.StructType | None = None, order_col: str = "seq",
+             multiline: bool = True) -> DataFrame:
+    """Read a headed CSV export without losing anything, with its line order in ``order_col``.
+
+    An empty field is null, a quoted empty field is empty text; line breaks,
+    quotes and edge spaces inside quotes are kept. Columns that ``schema``
+    names get their types there (null where a text doesn't fit), others stay
+    text. An ``order_col`` in the files holds whole numbers and is kept;
+    without one, lines are ordered as they stand in the files, taken straight
+    from the scan, so later "first N" steps need no global sort.
+
+    ``multiline=False`` lets several tasks share one large file, if no field
+    holds a line break. Otherwise each file is one task, so deliver large
+    tables in several files.
     """
-    df = (spark.read.option("header", True).option("escape", '"')
-          .option("multiLine", multiline).csv(path))
-    seq = F.struct(F.col("_metadata.file_path").alias("file"),
-                   F.col("_metadata.file_block_start").alias("offset"),
-                   F.monotonically_increasing_id().alias("row"))
-    return df.select(*df.columns, seq.alias(order_col))
+    # Any text may occur in the data, so the text that stands for null while parsing is new each time.
+    df = (spark.read.option("header", True).option("escape", '"').option("nullValue", uuid.uuid4().hex)
+          .option("emptyValue", "").option("multiLine", multiline).csv(path))
+    types = {f.name: f.dataType for f in schema or []} | {order_col: T.LongType()}
+    columns = [F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in df.columns]
+    return df.select(*columns, *([] if order_col in df.columns else [_line_order().alias(order_col)]))
 
 
 def _first_existing(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
     for candidate in (name.lower(), name.capitalize()):
-        for ext, reader in ((".parquet", spark.read.parquet), (".csv", None)):
-            path = os.path.join(source_dir, candidate + ext)
+        for ext in ("parquet", "csv"):
+            path = table_path(source_dir, candidate, ext)
             try:
-                if reader is None:
-                    return csv_scan(spark, path)
-                return reader(path)
+                return spark.read.parquet(path) if ext == "parquet" else csv_scan(spark, path, schema=RECORD_SCHEMAS.get(name.lower()))
             except AnalysisException as err:
-                if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                    continue
-                raise
+                if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                    raise
     return None
 
 
@@ -147,13 +173,13 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, schema: T.Struc
                 *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a named table in a landing folder as a file stream with a fixed schema.
 
-    New files and table folders named ``<name>*.parquet`` that land in the
-    folder are picked up by later micro-batches; progress is tracked by the query's checkpoint.
+    Files and table folders that ``table_path`` covers and that land in the folder
+    later are picked up by later micro-batches; progress is tracked by the query's checkpoint.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(os.path.join(source_dir, f"{name}*.parquet"))
+    return reader.parquet(table_path(source_dir, name))
 
 
 def resolve_key(df: DataFrame, candidates: Sequence[str]) -> str | None:

@@ -25,6 +25,36 @@ def test_csv_scan_keeps_file_order_for_first_rows(spark, tmp_path):
     assert note == " ".join(f"visit {i}, routine" for i in range(5))
 
 
+# Made up for these tests: texts that a careless reader or writer of CSV changes.
+HARD_TEXTS = [None, "", " ", "  edge  ", "two\r\nlines", "a\rb", "\n", "\\", "end\\", '\\"', '"', '""', "a,b", "\ttab\t", "\u00a0x",
+              "#x", "x\x00y", "é😀", "null", "NULL", "\\n", "'"]
+
+
+def test_csv_files_lose_nothing(spark, tmp_path):
+    rows = [(str(i), text, HARD_TEXTS[-i]) for i, text in enumerate(HARD_TEXTS)]
+    table = spark.createDataFrame(rows, "Id string, DESCRIPTION string, `odd.name` string")
+    csv_sink(table.repartition(3), str(tmp_path / "t.csv"), rows_per_file=4)
+    assert len(list((tmp_path / "t.csv").glob("*.csv"))) >= 6
+    back = csv_scan(spark, str(tmp_path / "t.csv")).drop("seq")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_csv_files_in_order_and_with_types(spark, tmp_path):
+    # Made-up lines. Part 10 comes after part 9, and a quoted line break doesn't split a record.
+    for part in range(12):
+        name = f"observations-{part}.csv" if part else "observations.csv"
+        (tmp_path / name).write_text(f'PATIENT,DESCRIPTION,VALUE,DATE\np,WBC,"{part}\n",2020-01-{part + 1:02}T00:00:00Z\np,,,soon\n')
+    found = optional_source(spark, str(tmp_path), "observations")
+    rows = found.repartition(5).orderBy("seq").collect()
+    assert [r.VALUE for r in rows] == [v for part in range(12) for v in (f"{part}\n", None)]
+    assert rows[2].DATE.day == 2 and rows[3].DATE is None
+    numbered = tmp_path / "numbered"
+    numbered.mkdir()
+    (numbered / "Conditions.csv").write_text("seq,PATIENT,CODE\n10,p,b\n9,p,a\n")
+    own = optional_source(spark, str(numbered), "conditions")
+    assert own.columns == ["seq", "PATIENT", "CODE"] and [r.CODE for r in own.orderBy("seq").collect()] == ["a", "b"]
+
+
 def test_optional_source_tries_names_and_treats_empty_as_absent(spark, tmp_path):
     (tmp_path / "Conditions.csv").write_text("PATIENT,CODE,DESCRIPTION\np,1,Asthma\n")
     (tmp_path / "patients.csv").write_text("Id\n")
