@@ -44,6 +44,21 @@ def safe_double(c: str | Column) -> Column:
     return F.when(F.abs(value) < F.lit(_INF), value)
 
 
+# Micromoles a litre of creatinine in one milligram a decilitre.
+CREATININE_UMOL_PER_MG = 88.4
+
+
+def lab_value() -> Column:
+    """An observation line's ``VALUE`` as a finite double or null, creatinine in mg/dL.
+
+    Creatinine in umol/L (in any case, edge spaces aside) is converted; any other
+    or no unit leaves a value as it is.
+    """
+    value = safe_double("VALUE")
+    other_unit = (F.col("DESCRIPTION") == "Creatinine") & (F.lower(strip_space("UNITS")) == "umol/l")
+    return F.when(other_unit, value / CREATININE_UMOL_PER_MG).otherwise(value)
+
+
 def is_blank(c: str | Column) -> Column:
     """True when the text is null or holds only white space."""
     col = col_of(c)
@@ -82,6 +97,15 @@ def icu_flag(df: DataFrame, class_col: str = "ENCOUNTERCLASS",
     return F.when(hit, F.lit(1)).otherwise(F.lit(0))
 
 
+def icu_word_flag(pattern: str = r"(?<![\p{L}\p{M}\p{N}_])(icu|intensive[\s\p{Z}\x{1c}-\x{1f}\x{85}]+care)(?![\p{L}\p{M}\p{N}_])") -> Column:
+    """1 for an inpatient encounter whose description names intensive care as words of their own, else 0.
+
+    Case doesn't matter. Words such as "Ventricular" or "ICUs" don't count, nor do null classes or descriptions.
+    """
+    hit = (F.lower("ENCOUNTERCLASS") == "inpatient") & F.col("DESCRIPTION").rlike(f"(?iu){pattern}")
+    return F.when(hit, F.lit(1)).otherwise(F.lit(0))
+
+
 def join_nonblank(*parts: str | Column, sep: str = ". ") -> Column:
     """Join the parts that are neither null nor white space only; kept parts are not trimmed."""
     return F.concat_ws(sep, *[F.when(~is_blank(p), col_of(p)) for p in parts])

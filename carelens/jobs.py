@@ -15,9 +15,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.functions.columns import icu_word_flag, lab_value, strip_space
 from carelens.operators import ann, cohorts, embedding, generation, labels, models
 from carelens.operators.vectors import quarantine, valid_vectors, vectorize
-from carelens.plans import features, notebook
+from carelens.plans import admissions, features, notebook
 from carelens.plans import warehouse as wh
 from carelens.sources import sinks
 from carelens.sources.tables import (EMBEDDINGS_SCHEMA, RAW_TABLES, WAREHOUSE_TABLES, jsonl_scan,
@@ -146,6 +147,14 @@ def all_patient_alerts(spark: SparkSession, source_dir: str, *, at: float = 0.5,
     return sinks.replace_table(alerts, _store(spark, "patient_alerts", store))
 
 
+def patient_alerts_excluding_self(spark: SparkSession, source_dir: str, *, at: float = 0.5,
+                                  store: str | None = None) -> DataFrame:
+    """Score every patient from other patients only, so that its own labs are no evidence."""
+    emb, feat = _uploads(spark, source_dir)
+    alerts = wh.patient_alerts(emb, feat, sample=None, limit=None, at=at, exclude_self=True)
+    return sinks.replace_table(alerts, _store(spark, "patient_alerts_excluding_self", store))
+
+
 def alerts_export(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
     """Export the whole alerts table as headed CSV shards and read the export back."""
     alerts = patient_alerts(spark, source_dir, store=store)
@@ -210,6 +219,11 @@ def encounter_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.encounter_rollup(read_table(spark, source_dir, "encounters"))
 
 
+def encounter_rollup_icu_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As ``encounter_rollup``, with a label that looks for intensive care as words of their own."""
+    return features.encounter_rollup(read_table(spark, source_dir, "encounters"), flag=icu_word_flag())
+
+
 def condition_row_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each condition line's summary text."""
     return features.condition_rows(read_table(spark, source_dir, "conditions"))
@@ -235,6 +249,28 @@ def lab_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.lab_rollup(read_table(spark, source_dir, "observations"))
 
 
+def lab_rollup_unit_normalised(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As ``lab_rollup``, with all creatinine in mg/dL, so that mixed units don't distort medians and scores."""
+    return features.lab_rollup(read_table(spark, source_dir, "observations"), value=lab_value())
+
+
+def lab_rollup_spelling_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As ``lab_rollup``, with labs found under all names in use, whatever their case and edge spaces."""
+    obs = read_table(spark, source_dir, "observations").withColumn("DESCRIPTION", F.lower(strip_space("DESCRIPTION")))
+    return features.lab_rollup(obs, spellings=features.LAB_NAMES)
+
+
+def admission_training_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each hospital admission with the latest labs before it began and whether it was intensive care."""
+    return admissions.admission_training_frame(read_table(spark, source_dir, "encounters"),
+                                               read_table(spark, source_dir, "observations"))
+
+
+def admission_icu_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on the earlier 80% of admissions and forecast intensive care for the later ones."""
+    return admissions.admission_icu_forecast(admission_training_frame(spark, source_dir))
+
+
 def observation_value_parse(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
     """Parse every observation value; store numeric-typed rows that do not parse."""
     obs = read_table(spark, source_dir, "observations")

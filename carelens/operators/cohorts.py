@@ -65,9 +65,10 @@ def alert_scores(neighbors: DataFrame, labs: DataFrame, *, at: float = 0.5,
 
 
 def top_alerts(alerts: DataFrame, limit: int | None = 500) -> DataFrame:
-    """Highest score first (ties by id); at most ``limit`` rows when one is given."""
-    ordered = alerts.orderBy(F.desc_nulls_last("icu_risk_score"), "patient_id")
-    return ordered.limit(limit) if limit is not None else ordered
+    """The ``limit`` highest scores, highest first (ties by id); all rows, in no order, without a limit."""
+    if limit is None:
+        return alerts
+    return alerts.orderBy(F.desc_nulls_last("icu_risk_score"), "patient_id").limit(limit)
 
 
 def neighbor_lab_means(neighbors: DataFrame, labs: DataFrame) -> DataFrame:

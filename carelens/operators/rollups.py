@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import safe_double
+from carelens.operators.selection import medians
 from carelens.sources.sinks import materialize
 
 
@@ -50,30 +51,23 @@ def first_valid(name_col: str, wanted: str | Sequence[str], value: Column, order
 
 
 def pivot_labs(obs: DataFrame, key: str, labs: Sequence[str], *, name_col: str = "DESCRIPTION",
-               value_col: str = "VALUE", order: str = "seq",
+               value: Column | None = None, order: str = "seq",
                spellings: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Long to wide: one row per observed key, the first parseable value of each lab.
 
     Lab names match exactly (case and spaces count) unless ``spellings``
-    maps a lab to the names accepted for it. Every key with any observation
-    gets a row; a lab never seen is null.
+    maps a lab to the names accepted for it. ``value`` reads a line's number,
+    by default ``VALUE`` as it stands. Every key with any observation gets a
+    row; a lab never seen is null.
     """
     spellings = spellings or {}
     parsed = obs.where(F.col(key).isNotNull()).select(
-        F.col(key), F.col(name_col), F.col(order), safe_double(value_col).alias("_v"))
+        F.col(key), F.col(name_col), F.col(order),
+        (safe_double("VALUE") if value is None else value).alias("_v"))
     return parsed.groupBy(key).agg(
         *[first_valid(name_col, spellings.get(lab, lab), F.col("_v"), order).alias(lab) for lab in labs])
 
 
-def medians(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Exact medians (middle values averaged) of ``cols`` as one struct scalar subquery.
-
-    Spark's exact percentile keeps a value-to-count map per task, so memory
-    grows with the number of distinct lab values, not with rows.
-    """
-    return df.select(F.struct(*[F.median(c).alias(c) for c in cols])).scalar()
-
-
 def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill nulls with the column's exact median over ``df``; an all-null column stays null.
 
@@ -81,11 +75,4 @@ def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     instead of recomputing the roll-up beneath it.
     """
     df = materialize(df)
-    m = medians(df, cols)
-    return df.withColumns({c: F.coalesce(F.col(c), m.getField(c)) for c in cols})
-
-
-def impute_mean(df: DataFrame, cols: Sequence[str], default: float = 0.0) -> DataFrame:
-    """Fill nulls with the column mean over ``df``, else ``default``."""
-    m = df.select(F.struct(*[F.avg(c).alias(c) for c in cols])).scalar()
-    return df.withColumns({c: F.coalesce(F.col(c), m.getField(c), F.lit(default)) for c in cols})
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(m)) for c, m in medians(df, cols).items()})

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import icu_flag, join_nonblank, row_text, safe_double
 from carelens.operators import rollups
+from carelens.operators.selection import medians
+from carelens.sources.sinks import materialize
 from carelens.sources.tables import EVENT_KEY_CANDIDATES, ROSTER_KEY_CANDIDATES, resolve_key
 
 LABS = ("WBC", "Hemoglobin", "Creatinine")
@@ -39,18 +41,18 @@ def _event_key(df: DataFrame, table: str, required: bool) -> str | None:
     return key
 
 
-def encounter_rows(encounters: DataFrame, order: str = "seq") -> DataFrame:
-    """Each encounter line with its note text and ICU flag, before any roll-up."""
+def encounter_rows(encounters: DataFrame, order: str = "seq", flag: Column | None = None) -> DataFrame:
+    """Each encounter line with its note text and ICU flag (``icu_flag`` by default), before any roll-up."""
     key = _event_key(encounters, "encounters", required=True)
     return encounters.select(
         F.col(order).alias("seq"), F.col(key).alias("patient_id"),
         row_text(encounters, ENCOUNTER_TEXT, NO_DESCRIPTION).alias("row_text"),
-        icu_flag(encounters).alias("icu_flag"))
+        (icu_flag(encounters) if flag is None else flag).alias("icu_flag"))
 
 
-def encounter_rollup(encounters: DataFrame, n: int = 5) -> DataFrame:
+def encounter_rollup(encounters: DataFrame, n: int = 5, flag: Column | None = None) -> DataFrame:
     """Per patient: the first ``n`` encounter texts in file order and any-ICU label."""
-    rows = encounter_rows(encounters)
+    rows = encounter_rows(encounters, flag=flag)
     notes = rollups.first_n_text(rows, "patient_id", "row_text", "seq", n=n, out="note")
     labels = rollups.any_positive(rows, "patient_id", "icu_flag", out="icu_admit")
     return notes.join(labels, "patient_id").select("patient_id", "note", F.col("icu_admit").cast("int"))
@@ -73,24 +75,36 @@ def condition_rollup(conditions: DataFrame, n: int = 5) -> DataFrame | None:
     return rollups.first_n_text(rows, "patient_id", "cond_text", "seq", n=n, out="conditions_text")
 
 
-def lab_pivot_raw(observations: DataFrame, spellings: dict[str, list[str]] | None = None) -> DataFrame:
+# Names under which labs are recorded, in lower case and without edge spaces.
+LAB_NAMES = {
+    "WBC": ["wbc", "white blood cell count"],
+    "Hemoglobin": ["hemoglobin", "hgb", "hemoglobin (blood)"],
+    "Creatinine": ["creatinine", "creatinine, serum"],
+}
+
+
+def lab_pivot_raw(observations: DataFrame, spellings: dict[str, list[str]] | None = None,
+                  value: Column | None = None) -> DataFrame:
     """Per observed patient, the first parseable value of each lab, gaps left null.
 
     Labs match their exact names; ``spellings`` may list other accepted names per lab.
+    ``value`` reads a line's number.
     """
     key = _event_key(observations, "observations", required=True)
-    wide = rollups.pivot_labs(observations, key, LABS, spellings=spellings)
+    wide = rollups.pivot_labs(observations, key, LABS, spellings=spellings, value=value)
     return wide.withColumnRenamed(key, "patient_id") if key != "patient_id" else wide
 
 
 def lab_medians(pivot: DataFrame) -> DataFrame:
-    """Exact median of each lab over observed patients (each patient counted once)."""
-    return pivot.agg(*[F.median(c).alias(f"{c}_median") for c in LABS])
+    """Exact median of each lab over observed patients (each patient counted once), as one row."""
+    found = medians(materialize(pivot), LABS)
+    return pivot.sparkSession.createDataFrame([tuple(found[c] for c in LABS)], ", ".join(f"{c}_median double" for c in LABS))
 
 
-def lab_rollup(observations: DataFrame, spellings: dict[str, list[str]] | None = None) -> DataFrame:
+def lab_rollup(observations: DataFrame, spellings: dict[str, list[str]] | None = None,
+               value: Column | None = None) -> DataFrame:
     """First valid labs per observed patient, gaps filled with the observed-patient median."""
-    return rollups.impute_median(lab_pivot_raw(observations, spellings), LABS)
+    return rollups.impute_median(lab_pivot_raw(observations, spellings, value), LABS)
 
 
 def roster(patients: DataFrame | None, encounters: DataFrame | None,

@@ -25,6 +25,7 @@ STREAM_EQUIVALENTS = {
 # Statements that describe a query's rows but leave out a column no statement can state:
 # the alerts' run time, or the vectors of an encoder.
 WITHOUT_RUN_TIME = {"patient_alerts": "alert_scores", "all_patient_alerts": "all_alert_scores",
+                    "patient_alerts_excluding_self": "other_patient_alert_scores",
                     "patient_embeddings_export": "embedding_export_rows"}
 
 

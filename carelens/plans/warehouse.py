@@ -99,9 +99,9 @@ def neighbors(embeddings: DataFrame, *, k: int = 10, sample: int | None = None,
 
 def patient_alerts(embeddings: DataFrame, features: DataFrame, *, sample: int | None = 200,
                    k: int = 10, at: float = 0.5, limit: int | None = 500,
-                   as_of: Column | None = None) -> DataFrame:
+                   as_of: Column | None = None, exclude_self: bool = False) -> DataFrame:
     """Neighbour-based ICU risk for the ``sample`` smallest ids (everyone when None)."""
-    nbrs = neighbors(embeddings, k=k, sample=sample)
+    nbrs = neighbors(embeddings, k=k, sample=sample, exclude_self=exclude_self)
     labs = cohorts.parsed_features(features)
     alerts = cohorts.alert_scores(nbrs, labs, at=at, as_of=as_of)
     return cohorts.top_alerts(alerts, limit)
