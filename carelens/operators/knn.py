@@ -11,14 +11,15 @@ Plan
 * A bounded query set (checked against ``broadcast_rows``) is broadcast to
   every base partition, which is scanned once in Arrow batches where it
   lies, without a shuffle; each task keeps its own top-k per query.
-* Anything larger is split into query blocks and base blocks of at most
-  ``block_rows`` rows each. Identical base rows are first collapsed, with a
-  copy count, by a partial aggregation, so a patient stored a million times
-  costs one row and cannot swell a block. When the queries are the base
-  itself (all-patient search), each unordered block pair is scored once and
-  feeds the top-k of both of its blocks. Every (query block, base block) pair meets in
-  one co-group; the pair's distances are one NumPy matrix product and only
-  the block's top-k per query leaves the task. No pair list is ever built.
+* Any other query set is searched cell by cell. Identical base rows are first
+  collapsed, with a copy count, by a partial aggregation, so a patient stored a
+  million times costs one row. Base rows and queries go to the nearest of about
+  n / ``block_rows`` centres, which are base rows themselves. Each query searches
+  its own cell first. The distance of its k-th neighbour there, and the radius of
+  every other cell, tell which cells can't hold a nearer row; those are skipped,
+  so close groups of patients cost little more than themselves. Crowded cells are
+  cut into blocks; a block's distances are one NumPy matrix product, and only its
+  top-k per query leaves the task. No pair list is ever built.
 * Per-task candidates are merged by a row-number filter per query, which
   Spark plans as a partial and final ``WindowGroupLimit``.
 
@@ -211,105 +212,102 @@ def _broadcast_search(rows: list, base: DataFrame, k: int, exclude_self: bool) -
     return _finish(candidates, k)
 
 
-def _blocked_search(queries: DataFrame, base: DataFrame, k: int, exclude_self: bool,
-                    block_rows: int, n_queries: int) -> DataFrame:
-    ship_to_executors(base.sparkSession)
-    n_base = base.count()
-    q_blocks = max(1, math.ceil(n_queries / block_rows))
-    b_blocks = max(1, math.ceil(n_base / block_rows))
-    q_side = queries.select(
-        "_id", "_vec",
-        F.pmod(F.xxhash64("_id"), F.lit(q_blocks)).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(b_blocks - 1))).alias("_bb"))
-    b_side = base.select(
-        "_id", "_vec", "_copies",
-        F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("_qb"),
-        F.pmod(F.xxhash64("_id", "_vec"), F.lit(b_blocks)).cast("int").alias("_bb"))
+def cells_in_reach(to_centres: np.ndarray, reach: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Which cells (columns) may hold a row within each query's distance ``reach``.
 
+    Angles obey the triangle inequality: a row is at least as far from the query as
+    the cell's centre is, less the cell's radius. Rounding is allowed for.
+    """
+    least = np.maximum(to_centres - radii, 0.0)
+    return 1.0 - np.cos(least) <= reach[:, None] + 1e-6
+
+
+def _angles(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(_unit(_matrix(vectors)) @ centres.T, -1.0, 1.0))
+
+
+def _in_cells(df: DataFrame, centres) -> DataFrame:
+    """Store ``df`` with each row's nearest centre and the angle to it."""
+    schema = T.StructType([*df.schema.fields, T.StructField("_cell", T.IntegerType()), T.StructField("_angle", T.DoubleType())])
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                angles = _angles(batch.column("_vec"), centres.value)
+                cell = angles.argmin(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(cell.astype(np.int32)), pa.array(angles[np.arange(len(cell)), cell])], schema.names)
+
+    return materialize(df.mapInArrow(assign, schema))
+
+
+def _search_cells(queries: DataFrame, base: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    """The ``k`` best rows of ``base`` for each query in every block of a cell they share."""
     def pair(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows == 0 or right.num_rows == 0:
             return _ARROW_CANDIDATES.empty_table()
-        q_ids = _strings(left.column("_id"))
-        b_ids = _strings(right.column("_id"))
+        q_ids, b_ids = _strings(left.column("_id")), _strings(right.column("_id"))
         copies = right.column("_copies").to_numpy()
         qi, bi, dv, kv = _block_candidates(
             q_ids, _unit(_matrix(left.column("_vec"))), b_ids,
             _unit(_matrix(right.column("_vec"))), copies, k, exclude_self)
         return _candidate_table(q_ids, b_ids, copies, qi, bi, dv, kv)
 
-    candidates = (q_side.groupBy("_qb", "_bb")
-                  .cogroup(b_side.groupBy("_qb", "_bb"))
-                  .applyInArrow(pair, _CANDIDATES))
-    return _finish(candidates, k)
+    keys = ("_cell", "_part", "_block")
+    return queries.groupBy(*keys).cogroup(base.groupBy(*keys)).applyInArrow(pair, _CANDIDATES)
 
 
-def _pair_candidates(ids: np.ndarray, unit: np.ndarray, copies: np.ndarray, blk: np.ndarray,
-                     lo: int, hi: int, k: int, exclude_self: bool) -> pa.Table:
-    """Both directions of one unordered block pair from a single set of matrix products.
+def _cell_search(queries: DataFrame, base: DataFrame, k: int, exclude_self: bool, block_rows: int) -> DataFrame:
+    """Exact search of any number of queries that skips cells too far away to hold a neighbour."""
+    spark = base.sparkSession
+    ship_to_executors(spark)
+    count = max(1, math.ceil(base.count() / block_rows))
+    picked = base.orderBy(F.xxhash64("_id", "_vec")).limit(count).select("_vec").collect()
+    if not picked:
+        return spark.createDataFrame([], KNN_SCHEMA)
+    centres = spark.sparkContext.broadcast(_unit(np.array([r["_vec"] for r in picked], np.float64)))
+    base, queries = _in_cells(base, centres), _in_cells(queries, centres)
+
+    # One small row for each cell; crowded ones are cut into blocks.
+    cells = materialize(base.groupBy("_cell").agg(F.max("_angle").alias("_radius"), F.count("*").alias("_rows")))
+    cells = F.broadcast(cells.withColumn("_blocks", F.ceil(F.col("_rows") / block_rows)))
+    radii = np.full(len(picked), -np.inf)
+    for row in cells.collect():
+        radii[row["_cell"]] = row["_radius"]
+
+    def meet(asking: DataFrame) -> DataFrame:
+        """Let queries meet all blocks of their cell, at most ``block_rows`` queries at a time."""
+        asking = materialize(asking)
+        parts = F.broadcast(asking.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows).alias("_parts")))
+        shape = cells.join(parts, "_cell")
+        left = asking.join(F.broadcast(shape), "_cell").withColumn("_part", F.pmod(F.xxhash64("_id"), "_parts")).withColumn(
+            "_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        right = base.join(F.broadcast(shape), "_cell").withColumn("_block", F.pmod(F.xxhash64("_id", "_vec"), "_blocks")).withColumn(
+            "_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        return materialize(_search_cells(left.select("_id", "_vec", "_cell", "_part", "_block"),
+                                         right.select("_id", "_vec", "_copies", "_cell", "_part", "_block"), k, exclude_self))
+
+    first = meet(queries.select("_id", "_vec", "_cell"))
+    order = Window.partitionBy("patient_id").orderBy("_dkey", "neighbor_id")
+    # With k rows found at home, only cells that could hold a nearer one are worth a visit.
+    reach = (first.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == k)
+             .select(F.col("patient_id").alias("_id"), F.col("_dkey").alias("_reach")))
+    asking = queries.join(reach, "_id", "left").select("_id", "_vec", "_cell", F.coalesce("_reach", F.lit(2.0)).alias("_reach"))
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _QUERY_CHUNK):
+                part = batch.slice(start, _QUERY_CHUNK)
+                near = cells_in_reach(_angles(part.column("_vec"), centres.value), part.column("_reach").to_numpy(), radii)
+                near[np.arange(len(near)), part.column("_cell").to_numpy()] = False
+                row, cell = np.nonzero(near)
+                for at in range(0, len(row), _QUERY_CHUNK):
+                    some = part.select(["_id", "_vec"]).take(pa.array(row[at:at + _QUERY_CHUNK]))
+                    yield pa.RecordBatch.from_arrays([*some.columns, pa.array(cell[at:at + _QUERY_CHUNK].astype(np.int32))],
+                                                     ["_id", "_vec", "_cell"])
 
-    Rows of block ``lo`` search block ``hi`` and rows of block ``hi`` search
-    block ``lo``: each chunk's distances give the row-wise top-k of the
-    first direction and the column-wise top-k of the second. Rows with the
-    same id share a block, so leaving a patient's own rows out only matters
-    on the diagonal (``lo == hi``), which is one ordinary block search.
-    """
-    by_id = np.argsort(ids, kind="stable")
-    ids, unit, copies, blk = ids[by_id], unit[by_id], copies[by_id], blk[by_id]
-    left = np.nonzero(blk == lo)[0]
-    if lo == hi:
-        if left.size == 0:
-            return _ARROW_CANDIDATES.empty_table()
-        l_ids = ids[left]
-        qi, bi, dv, kv = _block_candidates(l_ids, unit[left], l_ids, unit[left], copies[left], k, exclude_self)
-        return _candidate_table(l_ids, l_ids, copies[left], qi, bi, dv, kv)
-    right = np.nonzero(blk == hi)[0]
-    if left.size == 0 or right.size == 0:
-        return _ARROW_CANDIDATES.empty_table()
-    l_ids, r_ids, l_unit, r_unit = ids[left], ids[right], unit[left], unit[right]
-    fwd, back = ([], [], [], []), ([], [], [], [])
-    for s in range(0, left.size, _QUERY_CHUNK):
-        dist = 1.0 - l_unit[s:s + _QUERY_CHUNK] @ r_unit.T
-        np.clip(dist, 0.0, 2.0, out=dist)
-        key = np.round(dist, 12)
-        qi, bi = _smallest(key, k)
-        for acc, v in zip(fwd, (qi + s, bi, dist[qi, bi], key[qi, bi])):
-            acc.append(v)
-        rj, li = _smallest(key.T, k)
-        for acc, v in zip(back, (rj, li + s, dist[li, rj], key[li, rj])):
-            acc.append(v)
-    fq, fb, fd, fk = (np.concatenate(a) for a in fwd)
-    keep = _select_topk(fq, r_ids[fb], fk, k)
-    first = _candidate_table(l_ids, r_ids, copies[right], fq[keep], fb[keep], fd[keep], fk[keep])
-    bq, bb, bd, bk = (np.concatenate(a) for a in back)
-    keep = _select_topk(bq, l_ids[bb], bk, k)
-    second = _candidate_table(r_ids, l_ids, copies[left], bq[keep], bb[keep], bd[keep], bk[keep])
-    return pa.concat_tables([first, second])
-
-
-def _symmetric_search(base: DataFrame, k: int, exclude_self: bool, block_rows: int,
-                      n_base: int) -> DataFrame:
-    """All-pairs search when the queries are the base rows themselves.
-
-    Each row is sent once to every unordered pair of blocks it belongs to
-    (B copies for B blocks, against 2B for separate query and base blocks).
-    """
-    blocks = max(1, math.ceil(n_base / block_rows))
-    blk = F.pmod(F.xxhash64("_id", "_vec"), F.lit(blocks)).cast("int")
-    rows = base.select("_id", "_vec", "_copies", blk.alias("_blk")).withColumn(
-        "_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    paired = rows.select("_id", "_vec", "_copies", "_blk",
-                         F.least("_blk", "_other").alias("_lo"), F.greatest("_blk", "_other").alias("_hi"))
-
-    def pair(key, table):
-        lo, hi = key[0].as_py(), key[1].as_py()
-        ids = _strings(table.column("_id"))
-        unit = _unit(_matrix(table.column("_vec")))
-        copies = table.column("_copies").to_numpy()
-        blk = table.column("_blk").to_numpy()
-        return _pair_candidates(ids, unit, copies, blk, lo, hi, k, exclude_self)
-
-    candidates = paired.groupBy("_lo", "_hi").applyInArrow(pair, _CANDIDATES)
-    return _finish(candidates, k)
+    schema = T.StructType([queries.schema["_id"], queries.schema["_vec"], queries.schema["_cell"]])
+    return _finish(first.union(meet(asking.mapInArrow(visit, schema))), k)
 
 
 def knn_join(queries: DataFrame, base: DataFrame, k: int, *, id_col: str = "patient_id",
@@ -342,15 +340,7 @@ def knn_join(queries: DataFrame, base: DataFrame, k: int, *, id_col: str = "pati
                           F.lit(1).cast("long").alias("_copies"))
         return _broadcast_search(head, raw, k, exclude_self)
     q = q if q is not None else _distinct_queries(queries, id_col, vector_col)
-    b = _collapse_base(base, id_col, vector_col)
-    n_queries = q.count()
-    if queries is base:
-        # A self-join: when every id has one vector the query set is the base itself.
-        n_base = b.count()
-        if n_base == n_queries:
-            ship_to_executors(base.sparkSession)
-            return _symmetric_search(b, k, exclude_self, block_rows, n_base)
-    return _blocked_search(q, b, k, exclude_self, block_rows, n_queries)
+    return _cell_search(q, _collapse_base(base, id_col, vector_col), k, exclude_self, block_rows)
 
 
 def knn_self_join(vectors: DataFrame, k: int, **kwargs) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carelens import jobs
 from carelens.operators import embedding, labels, models
+from carelens.operators import knn
 from carelens.operators.knn import _smallest, knn_join
 from carelens.operators.rollups import first_n_text, impute_median
 from carelens.sources import sinks
@@ -52,6 +53,29 @@ def test_knn_equals_brute_force(spark, exclude_self, paths):
         assert all(abs(r[2] - d) < 1e-9 for r, (_, d) in zip(rows, want[q]))
 
 
+def test_search_skips_cells_out_of_reach(spark, monkeypatch):
+    # Made-up patients in 12 close groups; two groups point the same way, and one patient lies between groups.
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(12, 16))
+    centres[1] = centres[0]
+    mat = np.repeat(centres, 20, axis=0) + rng.normal(scale=0.02, size=(240, 16))
+    mat[7] = centres[0] + centres[5]
+    ids = [f"p{i:03d}" for i in range(240)]
+    df = spark.createDataFrame(list(zip(ids, mat.tolist())), "patient_id string, embedding array<double>")
+    searched = []
+    own = knn._search_cells
+
+    def counted(queries, base, *rest):
+        searched.append(queries.select("_id", "_cell").distinct().count())
+        return own(queries, base, *rest)
+
+    monkeypatch.setattr(knn, "_search_cells", counted)
+    found = knn_join(df, df, 5, block_rows=10, broadcast_rows=3).collect()
+    assert {(r.patient_id, r.rank, r.neighbor_id) for r in found} == {
+        (q, rank, n) for q, rows in _brute(ids, mat, 5, False).items() for rank, (n, _) in enumerate(rows, 1)}
+    assert searched[0] == 240 and searched[1] < 240 * 23 / 3
+
+
 def test_a_block_of_equal_vectors_yields_k_candidates_a_query():
     key = np.array([[0.5] * 8, [0.1, 0.5, 0.5, 0.2, 0.5, 0.9, 0.5, 0.5]])
     rows, cols = _smallest(key, 3)
