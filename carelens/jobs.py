@@ -7,8 +7,9 @@ replace a stored table write it under the store folder (see
 
 from __future__ import annotations
 
+import json
 import os
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import icu_word_flag, lab_value, strip_space
-from carelens.operators import ann, cohorts, embedding, generation, labels, models
+from carelens.operators import ann, cohorts, embedding, generation, labels, models, replies
 from carelens.operators.vectors import quarantine, valid_vectors, vectorize
-from carelens.plans import admissions, features, notebook
+from carelens.plans import admissions, cleanup, features, notebook
 from carelens.plans import warehouse as wh
 from carelens.sources import sinks
 from carelens.sources.tables import (EMBEDDINGS_SCHEMA, RAW_TABLES, WAREHOUSE_TABLES, jsonl_scan,
@@ -209,6 +210,21 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.orphan_references(read_table(spark, source_dir, "patients"), events)
 
 
+def record_cleanup(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Clean the event tables and report what became of each line.
+
+    The cleaned tables are stored as ``cleaned_<table>``, repeated and orphan lines as ``quarantined_<table>``.
+    """
+    patients = read_table(spark, source_dir, "patients")
+    parts = []
+    for name in ("encounters", "observations", "conditions"):
+        rows = sinks.materialize(cleanup.clean_events(read_table(spark, source_dir, name), patients))
+        sinks.replace_table(cleanup.cleaned(rows), _store(spark, f"cleaned_{name}", store))
+        sinks.replace_table(cleanup.set_aside(rows), _store(spark, f"quarantined_{name}", store))
+        parts.append(rows.select(F.lit(name).alias("table_name"), "seq", "patient_id", "status"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def encounter_row_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each encounter line's note text and ICU flag."""
     return features.encounter_rows(read_table(spark, source_dir, "encounters"))
@@ -484,6 +500,18 @@ def generate_clinical_summary(spark: SparkSession, source_dir: str, *, backend=g
                       "clinical_summary", backend, store)
 
 
+def assessment_replies(spark: SparkSession, source_dir: str, *, backend=generation.lab_rule_backend,
+                       store: str | None = None) -> DataFrame:
+    """All three questions for every embedded patient; finished replies are kept and never asked for again."""
+    emb, feat = _uploads(spark, source_dir)
+    prompts = generation.assessment_prompts(emb.groupBy("patient_id").agg(F.min("note").alias("note")), feat)
+    asked = F.array(*[F.struct(F.lit(question).alias("question"), F.lit(json.dumps(params)).alias("params"), F.col(prompt).alias("prompt"))
+                      for question, prompt, params in generation.QUESTIONS])
+    questions = sinks.materialize(prompts.select("patient_id", F.inline(asked)))
+    found = replies.answer(questions, backend, _store(spark, "assessment_replies", store))
+    return found.select("patient_id", "question", F.col("prompt").isNotNull().alias("prompted"), "reply", "error")
+
+
 def generated_assessment(spark: SparkSession, source_dir: str, *, seed: int = 42,
                          backend=generation.lab_rule_backend, store: str | None = None) -> DataFrame:
     """Ten nearest neighbours of a random patient with three generated columns each."""

@@ -42,6 +42,10 @@ BOOL_PARAMS = {"temperature": 0.0}
 DOUBLE_PARAMS = {"temperature": 0.0}
 TEXT_PARAMS = {"temperature": 0.2, "max_output_tokens": 256}
 
+# What each question is stored as, its prompt and its parameters.
+QUESTIONS = (("needs_icu_bool", "prompt_bool", BOOL_PARAMS), ("ai_icu_risk_score", "prompt_double", DOUBLE_PARAMS),
+             ("clinical_summary", "prompt_text", TEXT_PARAMS))
+
 
 class Backend(Protocol):
     def generate(self, prompts: Sequence[str], params: dict) -> Sequence[str | None]: ...
