@@ -113,6 +113,13 @@ def neighbors_within_distance(spark: SparkSession, source_dir: str, *,
     return nbrs.where(F.col("distance") <= F.lit(max_distance))
 
 
+def patient_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohorts of patients connected by near neighbours, with their size, mean labs and share of ICU admissions."""
+    emb, feat = _uploads(spark, source_dir)
+    patients = valid_vectors(emb).select("patient_id").distinct()
+    return cohorts.connected_cohorts(neighbors_within_distance(spark, source_dir), patients, cohorts.parsed_features(feat))
+
+
 def neighbor_id_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids of every patient's ten nearest vectors, nearest first."""
     return cohorts.neighbor_id_lists(all_patient_knn(spark, source_dir))
@@ -148,6 +155,12 @@ def all_patient_alerts(spark: SparkSession, source_dir: str, *, at: float = 0.5,
     return sinks.replace_table(alerts, _store(spark, "patient_alerts", store))
 
 
+def alert_evaluation(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Compare everyone's alerts with the real label, overall and by gender, race and ethnicity."""
+    alerts = all_patient_alerts(spark, source_dir, store=store)
+    return cohorts.alert_evaluation(alerts, read_table(spark, source_dir, "patient_features"), read_table(spark, source_dir, "patients"))
+
+
 def patient_alerts_excluding_self(spark: SparkSession, source_dir: str, *, at: float = 0.5,
                                   store: str | None = None) -> DataFrame:
     """Score every patient from other patients only, so that its own labs are no evidence."""
@@ -430,6 +443,27 @@ def confusion_matrix(spark: SparkSession, source_dir: str, *, store: str | None
     return models.confusion_matrix(feat, preds)
 
 
+def patient_risk_table(spark: SparkSession, source_dir: str, *, name: str = "patient_risk", store: str | None = None) -> DataFrame:
+    """Publish labs, label, neighbour-based risk and model probability of every patient as a named table.
+
+    The vectors, alerts and predictions behind it become the tables ``<name>_vectors``, ``<name>_alerts`` and
+    ``<name>_predictions``.
+    """
+    emb, feat = _uploads(spark, source_dir)
+
+    def publish(df: DataFrame, part: str = "") -> DataFrame:
+        return sinks.replace_named_table(df, name + part, _store(spark, f"named/{name}{part}", store))
+
+    publish(vectorize(valid_vectors(emb)), "_vectors")
+    alerts = publish(all_patient_alerts(spark, source_dir, store=store), "_alerts")
+    predictions = publish(model_predictions(spark, source_dir, store=store), "_predictions")
+    ids = emb.select("patient_id").union(feat.select("patient_id")).distinct()
+    risk = (ids.join(cohorts.parsed_features(feat), "patient_id", "left")
+            .join(alerts.select("patient_id", "heuristic_risk_score", "icu_flag"), "patient_id", "left")
+            .join(predictions, "patient_id", "left"))
+    return publish(risk.select("patient_id", *cohorts.LABS, "icu_admit", "heuristic_risk_score", "icu_flag", "xgb_pred_prob"))
+
+
 # ---------------------------------------------------------------- embeddings and exports
 
 def note_embedding(spark: SparkSession, source_dir: str, *,

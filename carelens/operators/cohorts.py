@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import pair_risk, safe_double, threshold_flag
+from carelens.operators.components import connected_components
+from carelens.sources.sinks import materialize
 
 LABS = ("WBC", "Hemoglobin", "Creatinine")
 
@@ -116,3 +118,43 @@ def cluster_counts(neighbors: DataFrame) -> DataFrame:
             .agg(F.count_distinct("neighbor_id").alias("neighbor_count"),
                  F.min("distance").alias("closest"))
             .orderBy(F.desc("neighbor_count"), "anchor_id"))
+
+
+def connected_cohorts(neighbors: DataFrame, patients: DataFrame, labs: DataFrame) -> DataFrame:
+    """The cohort of each of ``patients`` (distinct ids) and what its members have in common.
+
+    Patients are linked when either is a neighbour of the other; a cohort is everyone reached by links, named after
+    its smallest id. Means leave out members without a value.
+    """
+    groups = connected_components(neighbors, "patient_id", "neighbor_id")
+    members = materialize(patients.join(groups, patients["patient_id"] == groups["node"], "left").select(
+        "patient_id", F.coalesce("component", "patient_id").alias("cohort_id")))
+    shared = members.join(labs, "patient_id", "left").groupBy("cohort_id").agg(
+        F.count("*").alias("cohort_size"), F.avg("WBC").alias("cohort_WBC_avg"), F.avg("Hemoglobin").alias("cohort_Hb_avg"),
+        F.avg("Creatinine").alias("cohort_Creatinine_avg"), F.avg("icu_admit").alias("cohort_icu_share"))
+    return members.join(shared, "cohort_id").select("patient_id", *shared.columns)
+
+
+ATTRIBUTES = ("GENDER", "RACE", "ETHNICITY")
+
+
+def alert_evaluation(alerts: DataFrame, labels: DataFrame, patients: DataFrame) -> DataFrame:
+    """How alerts agree with the real label, over all patients and for each value of some attributes, in one pass.
+
+    A missing attribute or patient counts as ``unknown``. A null flag, or a label other than 0 and 1, counts only in ``total_eval``.
+    """
+    known = patients.groupBy(F.col("Id").alias("patient_id")).agg(*[F.min(a).alias(a) for a in ATTRIBUTES])
+    real = labels.where("icu_admit is not null").select("patient_id", "icu_admit")
+    rows = alerts.select("patient_id", "icu_flag").join(real, "patient_id").join(known, "patient_id", "left")
+    values = [F.struct(F.lit(a).alias("attribute"), F.coalesce(F.col(a), F.lit("unknown")).alias("value")) for a in ATTRIBUTES]
+    everyone = F.struct(F.lit("all").alias("attribute"), F.lit("all").alias("value"))
+    # Counted per value and outcome before the shuffle; one row of nobody keeps the first line even without patients.
+    rows = rows.select(F.inline(F.array(everyone, *values)), "icu_admit", "icu_flag", F.lit(1).alias("n"))
+    nobody = rows.sparkSession.createDataFrame([("all", "all", None, None, 0)], rows.schema)
+    hit, real_case = F.col("icu_flag"), F.col("icu_admit")
+    counts = rows.union(nobody).groupBy("attribute", "value").agg(
+        F.sum("n").alias("total_eval"), F.count_if((real_case == 1) & hit).alias("true_positives"),
+        F.count_if((real_case == 1) & ~hit).alias("false_negatives"), F.count_if((real_case == 0) & hit).alias("false_positives"),
+        F.count_if((real_case == 0) & ~hit).alias("true_negatives"))
+    return counts.select("*", F.expr("try_divide(true_positives, true_positives + false_positives)").alias("precision"),
+                         F.expr("try_divide(true_positives, true_positives + false_negatives)").alias("recall"))

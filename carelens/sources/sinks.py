@@ -87,6 +87,23 @@ def replace_table(df: DataFrame, path: str, *, name: str | None = None) -> DataF
     return out
 
 
+def replace_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Create or replace the catalog table ``name`` and return it as read back by that name.
+
+    The rows are stored under ``path`` like those of ``replace_table``, and the name then points to them, so
+    readers never see half a table and no file is deleted. A table of that name that owns its files is left alone.
+    """
+    spark = df.sparkSession
+    folder = store_run(spark, path, df.write.parquet)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a table or view that other code made")
+        # The files of an external table outlive it.
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=folder, source="parquet")
+    return spark.table(name)
+
+
 def csv_sink(df: DataFrame, path: str, *, rows_per_file: int = 1_000_000) -> None:
     """Overwrite headed CSV shards at ``path``; nulls become empty fields, empty texts quoted empty ones.
 
