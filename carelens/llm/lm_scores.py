@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.llm.hash_counts import may_repeat, repeated_items
 from carelens.llm.words import Memo, broadcast_if_small, hash_runs, map_batches, map_rows
 from carelens.sources.sinks import materialize
 
@@ -208,8 +209,14 @@ def score_by_models(docs: DataFrame, target_ids: DataFrame, *, id_col: str = "do
         return pair_keys(shared.value.tokens(text, rest_words)[0])
 
     rows = _with_rest(rows, "rest_words", rest, ["text"], word_keys)
-    # A pair that occurs once needs no count: without its own text it has none.
-    top, rest = _frequent(_totals(rows.select("in_target", "text", "rest_words"), pairs_of, 2), most)
+    # A pair that only one document holds needs no count: without its own text it has none. Most pairs are such.
+    often = share(repeated_items(rows.select("text", "rest_words"), lambda text, rest_words: np.unique(pairs_of(text, rest_words))))
+
+    def shared_pairs_of(text, rest_words):
+        found = pairs_of(text, rest_words)
+        return found[may_repeat(often.value, found)]
+
+    top, rest = _frequent(_totals(rows.select("in_target", "text", "rest_words"), shared_pairs_of, 2), most)
     full = share(replace(model, pairs=Counts.of(top)))
 
     rows = _with_rest(rows, "rest_pairs", rest, ["text", "rest_words"], pairs_of)

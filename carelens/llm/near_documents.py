@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import carelens
-from carelens.llm.components import connected_components
+from carelens.llm.hash_counts import may_repeat, repeated_items
 from carelens.llm.words import broadcast_if_small, hash_runs, hash_words, map_rows, split_words
+from carelens.operators.components import connected_components
 from carelens.sources.sinks import materialize
 
 BLOCK = 64
@@ -126,30 +127,40 @@ def near_document_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     """
     carelens.ship_to_executors(docs.sparkSession)
 
-    def head(doc, text):
+    def head(text):
+        """Size and identity of a text's set, and its smallest shingles."""
         found = shingles(text, width)
         n = len(found)
-        content = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-        return doc, n, content, found[:max(-(-head_percent * n // 100), n + (-percent * n // 100) + 1) if n else 0]
+        content = int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
+        return n, content, found[:max(-(-head_percent * n // 100), n + (-percent * n // 100) + 1) if n else 0]
 
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    heads = materialize(map_rows(docs, ["id", "text"], "id long, n long, content binary, head array<long>", head))
+    # Most shingles occur once. Leaving those out here keeps them out of all shuffles.
+    often = docs.sparkSession.sparkContext.broadcast(
+        repeated_items(docs.where("id is not null").select("text"), lambda text: head(text)[2]))
+
+    def known_head(doc, text):
+        n, content, found = head(text)
+        return doc, n, content, found[may_repeat(often.value, found)]
+
+    heads = materialize(map_rows(docs, ["id", "text"], "id long, n long, content long, head array<long>", known_head))
     known = heads.where("id is not null").select("id", "n", "content")
     entries = heads.where("id is not null").select("id", F.explode("head").alias("h"))
     spare = (head_percent - (100 - percent)) / 100
     found = entries.join(_repeated(entries), "h").groupBy("id").agg(F.count("*").alias("found"))
     hopeful = materialize(known.join(found, "id").where(
         F.col("found") >= F.greatest(F.lit(1), F.ceil(F.lit(spare) * F.col("n") - 1e-6))).drop("found").distinct())
-    firsts = materialize(hopeful.groupBy("content").agg(F.min("id").alias("first")))
+    firsts = materialize(hopeful.groupBy("content").agg(F.min("id").alias("first"), F.min("n").alias("n")))
 
+    # From here on, sets stand for themselves: equal ones are one, and texts that share an id stay apart.
     chosen = broadcast_if_small(firsts.select(F.col("first").alias("id")).distinct())
-    sets = materialize(map_rows(docs.join(chosen, "id", "left_semi"), ["id", "text"],
-                                "id long, tokens array<long>", lambda doc, text: (doc, shingles(text, width))))
+    sets = materialize(map_rows(docs.join(chosen, "id", "left_semi"), ["text"], "id long, tokens array<long>",
+                                lambda text: (head(text)[1], shingles(text, width))))
     entries = sets.select("id", F.explode("tokens").alias("h"))
     # One number names a shingle and puts rare ones first: up to 127 holders in the top byte, then its hash.
     code = F.shiftleft(F.least("df", F.lit(127)), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64("h"), 8))
-    shared = entries.join(_repeated(entries), "h").groupBy("id").agg(F.sort_array(F.collect_list(code)).alias("tokens"))
-    shared = materialize(shared.join(hopeful.select("id", "n"), "id")
+    shared = entries.join(_repeated(entries), "h").groupBy("id").agg(F.sort_array(F.collect_set(code)).alias("tokens"))
+    shared = materialize(shared.join(firsts.select(F.col("content").alias("id"), "n"), "id")
                          .where(100 * F.size("tokens") >= percent * F.col("n")))
     # Shingles without a second holder would come first of all; they are already left out.
     first_few = F.expr(f"slice(tokens, 1, cast(size(tokens) - ceil({percent} * n / 100) + 1 as int))")
@@ -159,8 +170,10 @@ def near_document_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     clusters = shared.select("id", "n").join(near, F.col("id") == F.col("node")).select(
         "id", "n", F.col("component").alias("cluster"))
     edges = _linked_pairs(shared.select("id", "tokens"), clusters, percent)
-    same = hopeful.join(firsts, "content").select(F.col("id").alias("u"), F.col("first").alias("v"))
-    groups = connected_components(edges.union(same), "u", "v")
+    for end in ("u", "v"):
+        edges = edges.join(firsts.select(F.col("content").alias(end), F.col("first").alias(f"{end}_id")), end)
+    same = hopeful.join(firsts.select("content", "first"), "content").select("id", "first")
+    groups = connected_components(edges.select("u_id", "v_id").union(same), "u_id", "v_id")
     return (heads.join(groups, heads["id"] == groups["node"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))

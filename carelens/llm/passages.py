@@ -7,11 +7,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.hash_counts import SLICE, slot_counts
+from carelens.llm.hash_counts import may_repeat, repeated_items
 from carelens.llm.words import Memo, hash_runs, map_rows
 
-_HASHES = Memo(xxhash.xxh64_digest)
-_SEEDS = (0, 1)
+_HASHES = Memo(xxhash.xxh64_digest, 1 << 17)
 
 
 def _minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -32,31 +31,10 @@ def word_windows(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
     return hash_runs(hashes, width), _minima(hash_runs(hashes, half), width - half + 1)
 
 
-def _slots(anchors: np.ndarray, slots: int) -> list[np.ndarray]:
-    """One slot in each row of the count-min sketch."""
-    return [((anchors >> np.uint64(32 * seed)) % np.uint64(slots)).astype(np.int64) + seed * slots for seed in _SEEDS]
-
-
-def _maybe_repeated(docs: DataFrame, width: int, slots: int) -> np.ndarray:
-    """Bitmap of the sketch's slots that count two or more anchor occurrences."""
-
-    def of_text(text):
-        anchors = word_windows(text.encode("utf-8", "surrogatepass").split() if text else [], width)[1]
-        # An anchor counts once for each run of windows that share it.
-        runs = anchors[np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))]
-        return np.concatenate(_slots(runs, slots))
-
-    counts = slot_counts(docs.select("text"), of_text, most=2)
-
-    def often(piece, at, n):
-        bits = np.zeros(SLICE, bool)
-        bits[np.frombuffer(at, np.uint16)[np.frombuffer(n, np.uint8) > 1]] = True
-        return piece, np.packbits(bits).tobytes()
-
-    bitmap = np.zeros(len(_SEEDS) * slots // 8, np.uint8)
-    for piece, bits in map_rows(counts, ["slice", "at", "n"], "slice int, bits binary", often).collect():
-        bitmap[piece * SLICE // 8:(piece + 1) * SLICE // 8] = np.frombuffer(bits, np.uint8)
-    return bitmap
+def _anchor_runs(text: str | None, width: int) -> np.ndarray:
+    """The anchors of a text's windows, once for each run of windows that share one."""
+    anchors = word_windows(text.encode("utf-8", "surrogatepass").split() if text else [], width)[1]
+    return anchors[np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))]
 
 
 def covered(starts: np.ndarray, width: int, count: int) -> np.ndarray:
@@ -84,15 +62,13 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     kind = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = docs.where("id is not null")
-    shared = docs.sparkSession.sparkContext.broadcast(_maybe_repeated(known, width, slots))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        repeated_items(known.select("text"), lambda text: _anchor_runs(text, width), slots=slots))
 
     def candidates(words):
         """Windows that the sketch takes for repeated."""
         windows, anchors = word_windows(words, width)
-        often = np.ones(len(anchors), bool)
-        for at in _slots(anchors, slots):
-            often &= (shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0
-        return windows, np.flatnonzero(often)
+        return windows, np.flatnonzero(may_repeat(shared.value, anchors))
 
     def hashes(doc, text):
         windows, at = candidates(text.encode("utf-8", "surrogatepass").split() if text else [])

@@ -51,6 +51,15 @@ def test_groups_equal_brute_force(spark, odd_texts):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
 
 
+def test_repeated_rows_do_not_count_their_shingles_twice(spark):
+    # Made-up texts: one takes a half from each of two documents that are stored twice.
+    first, second = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    mixed = " ".join(first.split()[:30] + second.split()[:30])
+    rows = [(1, first), (1, first), (2, second), (2, second), (3, mixed), (4, second + " end"), (4, "quite another text of its own")]
+    got = near_document_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 2), (2, 2), (3, 3), (4, 2), (4, 2)]
+
+
 def test_repeated_ids_null_ids_and_empty_table(spark):
     rows = [(1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e"), (2, "a b c d e"), (3, None)]
     got = near_document_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
