@@ -8,32 +8,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.hash_counts import may_repeat, repeated_items
-from carelens.llm.words import Memo, hash_runs, map_rows
+from carelens.llm.words import Memo, hash_runs, map_rows, split_words
 
 _HASHES = Memo(xxhash.xxh64_digest)
 
 
 def _minima(values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of every ``width`` consecutive values."""
-    return np.lib.stride_tricks.sliding_window_view(values, width).min(axis=1)
+    """Smallest of every ``width`` consecutive values, by joining runs of 1, 2, 4, ... values."""
+    count, size = len(values) - width + 1, 1
+    while 2 * size <= width:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    return np.minimum(values[:count], values[width - size:][:count])
 
 
-def word_windows(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every window of ``width`` words, and its anchor: the smallest hash of its half-length runs.
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.frombuffer(_HASHES.joined(words), np.uint64)
+
+
+def window_anchors(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The anchor of every window of ``width`` words: the smallest hash of its half-length runs.
 
     Equal windows have equal anchors, and neighbouring windows mostly share one,
     so counting anchors costs a fraction of counting windows.
     """
-    if len(words) < width:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    hashes = np.frombuffer(_HASHES.joined(words), np.uint64)
+    if len(hashes) < width:
+        return np.zeros(0, np.uint64)
     half = (width + 1) // 2
-    return hash_runs(hashes, width), _minima(hash_runs(hashes, half), width - half + 1)
+    return _minima(hash_runs(hashes, half), width - half + 1)
 
 
 def _anchor_runs(text: str | None, width: int) -> np.ndarray:
     """The anchors of a text's windows, once for each run of windows that share one."""
-    anchors = word_windows(text.encode("utf-8", "surrogatepass").split() if text else [], width)[1]
+    anchors = window_anchors(word_hashes(split_words(text)), width)
     return anchors[np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))]
 
 
@@ -66,24 +73,25 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
         repeated_items(known.select("text"), lambda text: _anchor_runs(text, width), slots=slots))
 
     def candidates(words):
-        """Windows that the sketch takes for repeated."""
-        windows, anchors = word_windows(words, width)
-        return windows, np.flatnonzero(may_repeat(shared.value, anchors))
+        """Where the windows begin that the sketch takes for repeated, and their hashes."""
+        found = word_hashes(words)
+        at = np.flatnonzero(may_repeat(shared.value, window_anchors(found, width)))
+        return at, (hash_runs(found, width)[at] if len(at) else np.zeros(0, np.uint64)).view(np.int64)
 
     def hashes(doc, text):
-        windows, at = candidates(text.encode("utf-8", "surrogatepass").split() if text else [])
-        return (doc, np.unique(windows[at]).view(np.int64)) if len(at) else None
+        at, windows = candidates(split_words(text))
+        return (doc, np.unique(windows)) if len(at) else None
 
     found = map_rows(known, ["id", "text"], f"id {kind}, h array<long>", hashes, 64)
     firsts = found.select("id", F.explode("h").alias("h")).groupBy("h").agg(F.min("id").alias("id"))
     own = firsts.groupBy("id").agg(F.collect_list("h").alias("own"))
 
     def strip(doc, text, own):
-        words = text.encode("utf-8", "surrogatepass").split() if text else []
+        words = split_words(text)
         gone = np.zeros(len(words), bool)
         if doc is not None:
-            windows, at = candidates(words)
-            first_here = np.isin(windows[at].view(np.int64), np.array(own or [], np.int64))
+            at, windows = candidates(words)
+            first_here = np.isin(windows, np.array(own or [], np.int64))
             gone = covered(at[~first_here], width, len(words))
         kept = b" ".join(w for w, g in zip(words, gone, strict=True) if not g)
         return doc, len(words), int(gone.sum()), kept.decode("utf-8", "surrogatepass")
