@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import icu_word_flag, lab_value, strip_space
-from carelens.operators import ann, cohorts, embedding, generation, labels, models, replies
+from carelens.operators import ann, calibration, cohorts, embedding, generation, labels, models, replies
 from carelens.operators.vectors import quarantine, valid_vectors, vectorize
-from carelens.plans import admissions, cleanup, features, notebook
+from carelens.plans import admissions, cleanup, diagnoses, features, notebook, stays
 from carelens.plans import warehouse as wh
 from carelens.sources import sinks
 from carelens.sources.tables import (EMBEDDINGS_SCHEMA, RAW_TABLES, WAREHOUSE_TABLES, jsonl_scan,
@@ -169,6 +169,29 @@ def patient_alerts_excluding_self(spark: SparkSession, source_dir: str, *, at: f
     return sinks.replace_table(alerts, _store(spark, "patient_alerts_excluding_self", store))
 
 
+def calibrated_alert_risk(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
+    """Everyone's neighbour-based score and the probability of intensive care that patients with such scores had."""
+    alerts = all_patient_alerts(spark, source_dir, store=store).select("patient_id", "heuristic_risk_score")
+    real = read_table(spark, source_dir, "patient_features").where("icu_admit in (0, 1)").select("patient_id", "icu_admit")
+    return calibration.calibrated(alerts, real, key="patient_id", score="heuristic_risk_score", label="icu_admit", out="icu_prob")
+
+
+def records_to_alerts(spark: SparkSession, source_dir: str, *, at: float = 0.5, store: str | None = None,
+                      encoder: embedding.EncoderFactory | None = None) -> DataFrame:
+    """Go from the raw record tables to alerts for every listed patient, and replace the stored alerts table.
+
+    Features and the vectors of each patient's text are stored on the way. A patient whose text gives no usable
+    vector has a row with null scores.
+    """
+    built = patient_feature_build(spark, source_dir, store=store)
+    notes = built.select("patient_id", F.col("combined_text").alias("note"))
+    vectors = sinks.replace_table(embedding.embed_text(notes, "note", encoder=encoder), _store(spark, "patient_note_vectors", store))
+    scores = wh.patient_alerts(vectors, built, sample=None, limit=None, at=at).drop("summary", "ts")
+    alerts = built.select("patient_id").join(scores, "patient_id", "left").select(
+        "*", F.lit(cohorts.ALERT_SUMMARY).alias("summary"), F.current_timestamp().alias("ts"))
+    return sinks.replace_table(alerts, _store(spark, "patient_alerts", store))
+
+
 def alerts_export(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
     """Export the whole alerts table as headed CSV shards and read the export back."""
     alerts = patient_alerts(spark, source_dir, store=store)
@@ -300,6 +323,16 @@ def admission_icu_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return admissions.admission_icu_forecast(admission_training_frame(spark, source_dir))
 
 
+def hospital_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlapping hospital admissions joined into stays, with first intensive care, peak labs and the stay before."""
+    return stays.hospital_stays(read_table(spark, source_dir, "encounters"), read_table(spark, source_dir, "observations"))
+
+
+def diagnosis_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Combinations of diagnoses that at least 1% of patients share, and how often their holders needed intensive care."""
+    return diagnoses.diagnosis_patterns(read_table(spark, source_dir, "conditions"), encounter_rollup(spark, source_dir))
+
+
 def observation_value_parse(spark: SparkSession, source_dir: str, *, store: str | None = None) -> DataFrame:
     """Parse every observation value; store numeric-typed rows that do not parse."""
     obs = read_table(spark, source_dir, "observations")

@@ -16,13 +16,13 @@ from carelens.sources.sinks import materialize
 LABS = models.FEATURES
 
 
-def admissions(encounters: DataFrame) -> DataFrame:
-    """One row per hospital admission; of lines with one encounter id the first in file order counts."""
+def admissions(encounters: DataFrame, *more: str) -> DataFrame:
+    """One row per hospital admission, with ``more`` of its columns; of lines with one encounter id the first in file order counts."""
     first = encounters.groupBy("Id").agg(
-        F.min_by(F.struct("PATIENT", "START", "ENCOUNTERCLASS", "DESCRIPTION"), "seq").alias("first")).select("Id", "first.*")
+        F.min_by(F.struct("PATIENT", "START", "ENCOUNTERCLASS", "DESCRIPTION", *more), "seq").alias("first")).select("Id", "first.*")
     first = first.where(F.col("PATIENT").isNotNull() & (F.lower("ENCOUNTERCLASS") == "inpatient"))
     return first.select(F.col("Id").alias("encounter_id"), F.col("PATIENT").alias("patient_id"), F.col("START").alias("start"),
-                        icu_flag(first).alias("icu_admit"))
+                        icu_flag(first).alias("icu_admit"), *more)
 
 
 def admission_training_frame(encounters: DataFrame, observations: DataFrame) -> DataFrame:
