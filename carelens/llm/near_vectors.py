@@ -22,6 +22,7 @@ _AXES = 16  # a cell is the pair of strongest axes among two sets of this many r
 _PROJECTIONS = 24
 _WINDOW = 1.5  # half the window, in standard deviations of the distance of a pair at the limit
 BLOCK = 512
+_VERIFIED = 8192  # pairs whose cosine is computed at a time
 
 
 def _random_axes(dimensions: int, count: int, seed: int) -> np.ndarray:
@@ -63,11 +64,16 @@ def collisions(points: np.ndarray, reach: float) -> np.ndarray:
 def _links(units: np.ndarray, cell: np.ndarray, table: int, block: np.ndarray, least: float) -> np.ndarray:
     """Linked pairs that no earlier table and no other pair of blocks reports."""
     reach = _WINDOW * math.sqrt(2 - 2 * least)
-    linked = collisions(units @ _random_axes(units.shape[1], _PROJECTIONS, 2), reach) >= least_collisions()
-    linked = (linked | linked.T) & (units @ units.T >= least)
+    near = collisions(units @ _random_axes(units.shape[1], _PROJECTIONS, 2), reach) >= least_collisions()
+    near |= near.T
     if block.min() < block.max():
-        linked &= block[:, None] != block
-    np.fill_diagonal(linked, False)
+        near &= block[:, None] != block
+    one, other = np.nonzero(np.triu(near, 1))
+    linked = np.zeros(near.shape, bool)
+    for start in range(0, len(one), _VERIFIED):
+        i, j = one[start:start + _VERIFIED], other[start:start + _VERIFIED]
+        sure = np.einsum("ij,ij->i", units[i], units[j]) >= least
+        linked[i[sure], j[sure]] = linked[j[sure], i[sure]] = True
     if linked.any():
         for earlier in range(table):
             linked &= cell[:, earlier][:, None] != cell[:, earlier]

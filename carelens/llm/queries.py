@@ -16,7 +16,7 @@ from carelens.llm.near_vectors import near_vector_groups
 from carelens.llm.passages import remove_repeated_passages
 from carelens.llm.pieces import decode_texts, default_model, encode_texts
 from carelens.llm.quality import learn_quality, score_quality
-from carelens.llm.surrogates import replace_personal_data
+from carelens.llm.surrogates import replace_personal_data, surrogate_key
 from carelens.llm.toxicity import learn_toxicity, score_toxicity
 from carelens.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def surrogate_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with personal data and secrets replaced by consistent surrogates."""
-    return replace_personal_data(read_table(spark, source_dir, "documents"), SURROGATE_KEY).select("doc_id", "text")
+    return replace_personal_data(read_table(spark, source_dir, "documents"), surrogate_key(spark)).select("doc_id", "text")
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
