@@ -11,8 +11,7 @@ from carelens.llm.benchmark_overlap import drop_benchmark_overlap
 from carelens.llm.language_id import identify_languages, learn_languages
 from carelens.llm.near_documents import near_document_groups
 from carelens.llm.pieces import default_model, encode_texts
-from carelens.llm.queries import SURROGATE_KEY
-from carelens.llm.surrogates import replace_personal_data
+from carelens.llm.surrogates import replace_personal_data, surrogate_key
 from carelens.llm.words import broadcast_if_small
 from carelens.sources.sinks import checkpoint_root, materialize
 from carelens.sources.tables import read_table
@@ -68,7 +67,7 @@ def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets in the texts."""
-    return replace_personal_data(docs, SURROGATE_KEY)
+    return replace_personal_data(docs, surrogate_key(spark))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
