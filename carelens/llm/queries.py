@@ -20,8 +20,6 @@ from carelens.llm.surrogates import replace_personal_data, surrogate_key
 from carelens.llm.toxicity import learn_toxicity, score_toxicity
 from carelens.sources.tables import read_table
 
-SURROGATE_KEY = "corpus-surrogates"
-
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vocabulary pieces of every document, with a hash of the text that they decode to."""
