@@ -76,6 +76,50 @@ def test_search_skips_cells_out_of_reach(spark, monkeypatch):
     assert searched[0] == 240 and searched[1] < 240 * 23 / 3
 
 
+def test_search_of_all_writes_no_more_for_more_cells(spark, monkeypatch):
+    # Made-up vectors without groups, so that every query visits every cell.
+    rng = np.random.default_rng(9)
+    mat = rng.normal(size=(400, 64))
+    ids = [f"p{i:03d}" for i in range(400)]
+    df = spark.createDataFrame(list(zip(ids, mat.tolist())), "patient_id string, embedding array<double>")
+    stored, visits = [], []
+    own, search = knn.materialize, knn._search_cells
+
+    def measured(df):
+        out = own(df)
+        stored.append(sum(len(v) * 8 for row in out.select(*[c for c in out.columns if c == "_vec"]).collect() for v in row)
+                      + sum(len(v) for row in out.select(*[c for c in out.columns if c == "block"]).collect() for v in row))
+        return out
+
+    def counted(queries, *rest):
+        visits.append(queries.agg(F.sum(F.size("_cell"))).first()[0])
+        return search(queries, *rest)
+
+    monkeypatch.setattr(knn, "materialize", measured)
+    monkeypatch.setattr(knn, "_search_cells", counted)
+    found = knn_join(df, df, 3, block_rows=20, broadcast_rows=3).collect()
+    assert {(r.patient_id, r.rank, r.neighbor_id) for r in found} == {
+        (q, rank, n) for q, rows in _brute(ids, mat, 3, False).items() for rank, (n, _) in enumerate(rows, 1)}
+    assert visits == [400, 400 * 19]
+    assert sum(stored) < 8 * mat.nbytes
+
+
+def test_search_visits_few_cells_of_close_groups(spark, monkeypatch):
+    # Made-up patients in 12 close groups.
+    rng = np.random.default_rng(8)
+    mat = np.repeat(rng.normal(size=(12, 16)), 20, axis=0) + rng.normal(scale=0.02, size=(240, 16))
+    df = spark.createDataFrame([(f"p{i:03d}", v) for i, v in enumerate(mat.tolist())], "patient_id string, embedding array<double>")
+    visits, search = [], knn._search_cells
+
+    def counted(queries, *rest):
+        visits.append(queries.agg(F.sum(F.size("_cell"))).first()[0])
+        return search(queries, *rest)
+
+    monkeypatch.setattr(knn, "_search_cells", counted)
+    knn_join(df, df, 5, block_rows=10, broadcast_rows=3)
+    assert visits[0] == 240 and visits[1] < 240 * 23 / 3
+
+
 def test_a_block_of_equal_vectors_yields_k_candidates_a_query():
     key = np.array([[0.5] * 8, [0.1, 0.5, 0.5, 0.2, 0.5, 0.9, 0.5, 0.5]])
     rows, cols = _smallest(key, 3)
