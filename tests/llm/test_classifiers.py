@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from carelens.llm.language_id import identify_languages, learn_languages
 from carelens.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -73,6 +75,21 @@ def test_toxicity_of_held_out_texts(spark, odd_texts):
     assert len(got) == len(odd_texts) and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in got)
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # Two made-up insults; the second one is said only in texts whose ids have higher hashes than 2600 others.
+    rnd = random.Random(6)
+    ids = [r.id for r in spark.range(4000).orderBy(F.xxhash64("id")).collect()]
+    said = [*["zzwuba"] * 2600, *["qqfiko"] * 400, *[None] * 1000]
+    rows = [(i, f"{prose(rnd, 'aa', 3)} {word or prose(rnd, 'aa', 1)} {prose(rnd, 'aa', 3)}", int(word is not None), "aa")
+            for i, word in zip(ids, said, strict=True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+    languages = learn_languages(docs.limit(100))
+    for several_tasks in ({}, {"task_rows": 2000}):
+        found = score_toxicity(docs, learn_toxicity(docs, docs, languages, **several_tasks), languages).join(docs, "doc_id")
+        assert found.where("predicted = 1 and text like '%qqfiko%'").count() >= 390
+        assert found.where("predicted = 1 and toxic = 0").count() <= 10
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b", "aa"), (None, None, None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
