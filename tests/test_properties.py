@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +122,20 @@ def test_search_visits_few_cells_of_close_groups(spark, monkeypatch):
     assert visits[0] == 240 and visits[1] < 240 * 23 / 3
 
 
+def test_a_scan_needs_no_more_memory_for_larger_batches():
+    rng = np.random.default_rng(4)
+    mat = rng.normal(size=(10_000, 384))
+    batch = pa.RecordBatch.from_pydict({"_id": [f"p{i:05d}" for i in range(10_000)], "_vec": pa.FixedSizeListArray.from_arrays(
+        pa.array(mat.ravel()), 384).cast(pa.list_(pa.float64())), "_copies": [1] * 10_000})
+    unit = mat[:200] / np.linalg.norm(mat[:200], axis=1, keepdims=True)
+    tracemalloc.start()
+    found = pa.Table.from_batches(knn._scan(iter([batch]), np.array(batch["_id"].to_pylist()[:200]), unit, 1, False))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["patient_id"].to_pylist() == found["neighbor_id"].to_pylist() and len(found) == 200
+    assert peak < mat.nbytes
+
+
 def test_a_block_of_equal_vectors_yields_k_candidates_a_query():
     key = np.array([[0.5] * 8, [0.1, 0.5, 0.5, 0.2, 0.5, 0.9, 0.5, 0.5]])
     rows, cols = _smallest(key, 3)
