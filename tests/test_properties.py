@@ -122,6 +122,19 @@ def test_search_visits_few_cells_of_close_groups(spark, monkeypatch):
     assert visits[0] == 240 and visits[1] < 240 * 23 / 3
 
 
+def test_a_row_far_from_its_centre_does_not_open_the_cell():
+    # Made-up cell: 500 rows close to its centre and one far away from it, next to the queries.
+    rng = np.random.default_rng(3)
+    centres = np.eye(2, 16)
+    mat = np.vstack([centres[0] + rng.normal(scale=0.02, size=(500, 16)), [0.5, 1.0, *[0.0] * 14]])
+    angles = np.arccos(mat[:, 0] / np.linalg.norm(mat, axis=1))
+    asking = pa.table({"_id": [f"q{i}" for i in range(50)], "_vec": (centres[1] + rng.normal(scale=0.02, size=(50, 16))).tolist(),
+                       "_home": pa.array([1] * 50, pa.int32()), "_reach": [0.2] * 50})
+    seekers = knn._Seekers(asking, centres, 3, False, True)
+    wanted = seekers._wanted(np.zeros(501, np.int32), angles)
+    assert [np.flatnonzero(w).tolist() for w in wanted] == [[500]]
+
+
 def test_a_scan_needs_no_more_memory_for_larger_batches():
     rng = np.random.default_rng(4)
     mat = rng.normal(size=(10_000, 384))
