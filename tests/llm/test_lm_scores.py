@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from carelens.llm import lm_scores
 from carelens.llm.lm_scores import _totals, score_by_models, word_keys
 
 
@@ -72,3 +73,29 @@ def test_many_words_do_not_share_counts(spark):
     many = spark.range(200).select(F.lit(False).alias("in_target"), F.concat_ws(" ", F.transform(
         F.sequence(F.col("id") * 10_000, F.col("id") * 10_000 + 9_999), lambda i: i.cast("string"))).alias("text"))
     assert _totals(many, word_keys).where("n = 1").count() == 2_000_000
+
+
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    monkeypatch.setattr(lm_scores, "BLOCK_WORDS", 100)
+    rnd = random.Random(6)
+    texts = [" ".join(f"w{int(rnd.paretovariate(0.5)) % 300}" for _ in range(40)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.score for r in score_by_models(docs, docs.where("doc_id < 20"), most=50).collect()}
+    assert all(abs(got[i] - x) < 1e-9 for i, x in enumerate(exact_scores(texts, range(20))))
+
+
+def test_stores_less_than_the_texts(spark, monkeypatch):
+    rnd = random.Random(7)
+    texts = 2 * [" ".join(f"word{rnd.randrange(500)}" for _ in range(400)) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    stored, own = [], lm_scores.materialize
+
+    def measured(df):
+        out = own(df)
+        sizes = {"binary": F.length, "array": lambda c: 8 * F.size(c)}
+        stored.append(out.agg(sum(F.sum(sizes.get(kind.split("<")[0], lambda c: F.lit(8))(c)) for c, kind in out.dtypes)).first()[0])
+        return out
+
+    monkeypatch.setattr(lm_scores, "materialize", measured)
+    score_by_models(docs, docs.where("doc_id < 20"), most=1000).collect()
+    assert sum(stored) < sum(map(len, texts)) / 2
