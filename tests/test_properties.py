@@ -106,6 +106,24 @@ def test_search_of_all_writes_no_more_for_more_cells(spark, monkeypatch):
     assert sum(stored) < 8 * mat.nbytes
 
 
+def test_search_of_all_stores_vectors_three_times(spark, monkeypatch):
+    # Made-up vectors: once as base and once for each of the two searches.
+    mat = np.random.default_rng(10).normal(size=(300, 512))
+    df = spark.createDataFrame([(f"p{i:03d}", v) for i, v in enumerate(mat.tolist())], "patient_id string, embedding array<double>")
+    stored, own = [], knn.materialize
+
+    def measured(df):
+        out = own(df)
+        for column, size in (("block", F.length("block")), ("_vec", F.size("_vec") * 8)):
+            if column in out.columns:
+                stored.append(out.agg(F.sum(size)).first()[0])
+        return out
+
+    monkeypatch.setattr(knn, "materialize", measured)
+    knn_join(df, df, 3, block_rows=50, broadcast_rows=3)
+    assert 3 * mat.nbytes <= sum(stored) < 3.5 * mat.nbytes
+
+
 def test_search_visits_few_cells_of_close_groups(spark, monkeypatch):
     # Made-up patients in 12 close groups.
     rng = np.random.default_rng(8)
